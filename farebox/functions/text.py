@@ -16,6 +16,15 @@ from pyspark.sql import functions as F
 # look-ahead linear in the rest of the line.
 FIELD_SEPARATOR = r',(?=[^"]*+(?:"[^"]*+"[^"]*+)*+\z)'
 
+# Walks a line field by field from the left: runs of characters that are
+# neither quote nor comma, or whole quoted stretches, then the separating
+# comma.  Each character is visited once.
+FIELD_THEN_COMMA = r'\G((?:[^",]++|"[^"]*+")*+),'
+
+# Marks separating commas before a plain split; lines that already contain
+# it fall back to the look-ahead split.
+_MARK = "\ue000"
+
 # Characters removed from both ends of a field: every code point up to U+0020.
 EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
@@ -37,10 +46,27 @@ def _col(c: str | Column) -> Column:
 def split_fields(line: str | Column) -> Column:
     """Split a raw line into its positional fields.
 
-    Quotes stay in the fields, nothing is trimmed and empty fields (trailing
-    ones too) are kept, so ``array_join(fields, ',')`` gives the line back.
-    An empty line yields one empty field.
+    A comma separates when an even number of double quotes follows it to the
+    end of the line.  Quotes stay in the fields, nothing is trimmed and empty
+    fields (trailing ones too) are kept, so ``array_join(fields, ',')`` gives
+    the line back.  An empty line yields one empty field.
+
+    The look-ahead form of the rule rescans the rest of the line at every
+    comma, which is quadratic on long quoted values.  This form is linear:
+    when the line holds an odd number of quotes, a virtual quote in front
+    makes the count to the left of each separator even, so a left-to-right
+    walk over quoted stretches finds exactly the separating commas.
     """
+    c = _col(line)
+    quotes = F.length(c) - F.length(F.replace(c, F.lit('"'), F.lit("")))
+    odd = (quotes % 2) == 1
+    walked = F.regexp_replace(F.when(odd, F.concat(F.lit('"'), c)).otherwise(c), FIELD_THEN_COMMA, "$1" + _MARK)
+    marked = F.when(odd, F.substring(walked, 2, 2147483647)).otherwise(walked)
+    return F.when(c.contains(_MARK), split_fields_lookahead(c)).otherwise(F.split(marked, _MARK, -1))
+
+
+def split_fields_lookahead(line: str | Column) -> Column:
+    """:func:`split_fields` written as the look-ahead rule itself."""
     return F.split(_col(line), FIELD_SEPARATOR, -1)
 
 

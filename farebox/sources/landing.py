@@ -21,13 +21,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on inputs that arrive in fewer splits than cores.
+
+    A Parquet row group cannot be split, so a small table written as one row
+    group scans in a single task and parsing runs on one core.  Such inputs
+    are spread round-robin over the default parallelism; inputs that already
+    scan in at least that many splits (every large table) pass unchanged, so
+    a big scan never pays for an extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table: ``line_id, source_file, line_no, received_at, line``."""
-    return read_table(spark, data_dir, LANDING_TABLE)
+    return spread(read_table(spark, data_dir, LANDING_TABLE))
 
 
 def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +51,7 @@ def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_stored_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored five-field cleaned lines: ``line_id, part_file, line``."""
-    return read_table(spark, data_dir, CLEANED_LINES_TABLE)
+    return spread(read_table(spark, data_dir, CLEANED_LINES_TABLE))
 
 
 def read_lines(spark: SparkSession, paths: str | list[str], with_file: bool = False) -> DataFrame:
