@@ -5,6 +5,11 @@ inside its partition comes from ``monotonically_increasing_id`` (which numbers
 rows consecutively within a partition), and partition offsets come from a
 small aggregate with one row per partition.  No task sees more than its own
 range of keys.
+
+The numbered rows are checkpointed to the shared checkpoint folder before
+they are counted: range bounds come from sampling, so a recomputation could
+place rows differently, and both the counts and the rows must come from the
+same placement.
 """
 
 from __future__ import annotations
@@ -33,6 +38,7 @@ def with_global_position(df: DataFrame, order: Sequence[Column], partitions: int
     mid = F.monotonically_increasing_id()
     numbered = ranged.select("*", F.spark_partition_id().alias("_pid"), mid.alias("_mid"))
     numbered = numbered.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
+    numbered = numbered.checkpoint(eager=True)
     sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
     # One row per partition: a bounded table, broadcast to every task.
     offsets = sizes.select(
