@@ -50,6 +50,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create ``path`` and its parents when missing."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-directories of ``path`` (empty when it is missing)."""
     fs, p = _fs(spark, path)
