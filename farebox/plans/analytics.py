@@ -166,3 +166,27 @@ def rollup_borough_station_payment(spark: SparkSession, data_dir: str) -> DataFr
     return rolled.select(
         level.cast("int").alias("level"), "borough", "station_complex_id", "payment_method", "total_ridership"
     )
+
+
+def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations grouped by the shape of their average weekday hourly profile."""
+    from farebox.operators import models
+
+    return models.profile_clusters(rollups.hourly_station_totals(_cleaned(spark, data_dir)))
+
+
+def station_ridership_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly ridership forecast for the week after the data ends."""
+    from farebox.operators import models
+
+    return models.seasonal_forecast(rollups.hourly_station_totals(_cleaned(spark, data_dir)))
+
+
+def ridership_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit each station's normal hourly level on all but the last four weeks
+    and score the hours of those weeks."""
+    from farebox.operators import models
+
+    hourly = rollups.hourly_station_totals(_cleaned(spark, data_dir))
+    history, recent = models.split_by_time(hourly)
+    return models.score_hours(models.fit_anomaly_model(history), recent)
