@@ -237,10 +237,16 @@ def missing_hours(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def distinct_stations_per_day(cleaned: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of reporting stations per date."""
+def distinct_stations_per_day(cleaned: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of reporting stations per date.
+
+    DataSketches HLL sketches are exact while a group is small (list and set
+    modes) and have a relative standard error of about 1.04 / 2^(k/2) beyond,
+    0.8 % for k = 14; the sketches merge across tasks, so each task ships one
+    small sketch per date."""
+    sketch = F.hll_sketch_agg("station_complex_id", lg_config_k)
     return cleaned.groupBy(time.service_date("timestamp").alias("service_date")).agg(
-        F.approx_count_distinct("station_complex_id", rsd).alias("stations_estimate")
+        F.hll_sketch_estimate(sketch).alias("stations_estimate")
     )
 
 
