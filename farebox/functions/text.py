@@ -58,10 +58,10 @@ def split_fields(line: str | Column) -> Column:
     walk over quoted stretches finds exactly the separating commas.
     """
     c = _col(line)
-    quotes = F.length(c) - F.length(F.replace(c, F.lit('"'), F.lit("")))
-    odd = (quotes % 2) == 1
-    walked = F.regexp_replace(F.when(odd, F.concat(F.lit('"'), c)).otherwise(c), FIELD_THEN_COMMA, "$1" + _MARK)
-    marked = F.when(odd, F.substring(walked, 2, 2147483647)).otherwise(walked)
+    odd = (F.length(c) - F.length(F.replace(c, F.lit('"'), F.lit("")))) % 2
+    prefixed = F.concat(F.when(odd == 1, F.lit('"')).otherwise(F.lit("")), c)
+    walked = F.regexp_replace(prefixed, FIELD_THEN_COMMA, "$1" + _MARK)
+    marked = F.substr(walked, odd + 1)
     return F.when(c.contains(_MARK), split_fields_lookahead(c)).otherwise(F.split(marked, _MARK, -1))
 
 

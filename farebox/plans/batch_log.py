@@ -33,13 +33,15 @@ class BatchLog:
         seq = int(done[-1].split("-", 1)[0]) + 1 if done else 0
         return f"{seq:08d}-{uuid.uuid4().hex[:12]}"
 
-    def read(self, table: str) -> DataFrame | None:
+    def read(self, table: str, schema: str | None = None) -> DataFrame | None:
         """Rows of ``table`` from every committed batch, with column
-        ``batch``, or None before the first commit."""
+        ``batch``.  Before any batch wrote a row, the result is an empty
+        frame of ``schema`` when one is given, else None."""
         done = self.committed()
         path = f"{self.root}/{table}"
-        if not done or not sinks.path_exists(self.spark, path):
-            return None
+        files = done and sinks.path_exists(self.spark, path) and sinks.has_data_files(self.spark, path)
+        if not files:
+            return None if schema is None else self.spark.createDataFrame([], f"{schema}, batch string")
         return self.spark.read.parquet(path).where(F.col("batch").isin(done))
 
     def commit(self, tables: dict[str, tuple[DataFrame, list[str]]]) -> str:

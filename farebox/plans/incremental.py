@@ -28,6 +28,12 @@ from farebox.sources import landing, sinks
 
 READING = list(records.CLEANED_COLUMNS)
 KEY = list(aggregates.STATION_HOUR_KEYS)
+READING_SCHEMA = (
+    "timestamp timestamp_ntz, station_complex_id string, payment_method string, "
+    "fare_class_category string, ridership int, service_month date"
+)
+TOTALS_SCHEMA = "timestamp timestamp_ntz, station_complex_id string, payment_method string, total_ridership bigint"
+TEXT_TOTALS_SCHEMA = "timestamp string, station_complex_id string, payment_method string, total_ridership bigint"
 
 
 def _next_inputs(candidates: DataFrame, done: DataFrame | None, key: str, order: list, n: int) -> list:
@@ -99,9 +105,9 @@ def clean_incrementally(
     return made
 
 
-def cleaned_table(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    stored = BatchLog(spark, state_dir).read("cleaned")
-    return None if stored is None else stored.select(*READING)
+def cleaned_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The cleaned readings stored by every committed batch."""
+    return BatchLog(spark, state_dir).read("cleaned", READING_SCHEMA).select(*READING)
 
 
 def counters_table(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -151,7 +157,7 @@ def aggregate_incrementally(
 
 def aggregated_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     """Totals per key summed over every committed batch."""
-    stored = BatchLog(spark, state_dir).read("totals")
+    stored = BatchLog(spark, state_dir).read("totals", TEXT_TOTALS_SCHEMA)
     return stored.groupBy(*KEY).agg(F.sum("total_ridership").alias("total_ridership"))
 
 
@@ -218,7 +224,7 @@ def upsert_station_hourly_by_day(
 def current_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     """The merged table: per key, the total of the latest batch touching it."""
     log = BatchLog(spark, state_dir)
-    stored = log.read("totals")
+    stored = log.read("totals", TOTALS_SCHEMA)
     latest = stored.groupBy(*KEY).agg(F.max_by("total_ridership", "batch").alias("total_ridership"))
     return latest
 

@@ -56,6 +56,17 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """Whether any file below ``path`` is a data file (not ``_`` or ``.``)."""
+    fs, p = _fs(spark, path)
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        name = it.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return True
+    return False
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-directories of ``path`` (empty when it is missing)."""
     fs, p = _fs(spark, path)
