@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 # look-ahead linear in the rest of the line.
 FIELD_SEPARATOR = r',(?=[^"]*+(?:"[^"]*+"[^"]*+)*+\z)'
 
-# Walks a line field by field from the left: runs of characters that are
-# neither quote nor comma, or whole quoted stretches, then the separating
-# comma.  Each character is visited once.
-FIELD_THEN_COMMA = r'\G((?:[^",]++|"[^"]*+")*+),'
-
 # Marks separating commas before a plain split; lines that already contain
 # it fall back to the look-ahead split.
 _MARK = "\ue000"
@@ -53,16 +48,20 @@ def split_fields(line: str | Column) -> Column:
 
     The look-ahead form of the rule rescans the rest of the line at every
     comma, which is quadratic on long quoted values.  This form is linear:
-    when the line holds an odd number of quotes, a virtual quote in front
-    makes the count to the left of each separator even, so a left-to-right
-    walk over quoted stretches finds exactly the separating commas.
+    cut the line at its quotes; counted from the right, the pieces at even
+    positions have an even number of quotes after them, so exactly their
+    commas separate.  Those commas are marked, the pieces joined back and the
+    line split at the marks.  Lines without quotes take a plain split.
     """
     c = _col(line)
-    odd = (F.length(c) - F.length(F.replace(c, F.lit('"'), F.lit("")))) % 2
-    prefixed = F.concat(F.when(odd == 1, F.lit('"')).otherwise(F.lit("")), c)
-    walked = F.regexp_replace(prefixed, FIELD_THEN_COMMA, "$1" + _MARK)
-    marked = F.substr(walked, odd + 1)
-    return F.when(c.contains(_MARK), split_fields_lookahead(c)).otherwise(F.split(marked, _MARK, -1))
+    pieces = F.reverse(F.split(c, '"', -1))
+    marked = F.transform(pieces, lambda p, i: F.when(i % 2 == 0, F.replace(p, F.lit(","), F.lit(_MARK))).otherwise(p))
+    joined = F.array_join(F.reverse(marked), '"')
+    return (
+        F.when(~c.contains('"'), F.split(c, ",", -1))
+        .when(c.contains(_MARK), split_fields_lookahead(c))
+        .otherwise(F.split(joined, _MARK, -1))
+    )
 
 
 def split_fields_lookahead(line: str | Column) -> Column:

@@ -192,25 +192,40 @@ def anomalies(hourly: DataFrame, threshold: float = 3.0, min_hours: int = 3) ->
     ).where(F.abs(F.col("z")) >= threshold)
 
 
-def gap_filled(cleaned: DataFrame) -> DataFrame:
-    """Every wall-clock hour between a station's first and last reading, with
-    0 where it reported nothing.  Each station's span is generated as one
-    array of hours (at most the hours between its first and last reading)."""
-    hourly = hourly_station_totals(cleaned)
-    spans = hourly.groupBy("station_complex_id").agg(F.min("timestamp").alias("a"), F.max("timestamp").alias("b"))
+def fill_silent_hours(hourly: DataFrame) -> DataFrame:
+    """Every wall-clock hour between a station's first and last total, with
+    0 and ``observed`` false where it reported nothing.
+
+    Each observed hour emits itself and the silent hours up to the station's
+    next observed hour, so no hour grid is joined back: the only shuffle is
+    of the observed totals, and a station's window holds its observed hours
+    (bounded by the calendar)."""
+    w = Window.partitionBy("station_complex_id").orderBy("timestamp")
+    one = F.expr("INTERVAL 1 HOUR")
+    upto = F.coalesce(F.lead("timestamp").over(w) - one, F.col("timestamp"))
+    spans = hourly.select("station_complex_id", "timestamp", "total_ridership", upto.alias("_upto"))
     hours = spans.select(
         "station_complex_id",
-        F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 HOUR"))).alias("timestamp"),
+        F.col("timestamp").alias("_seen"),
+        "total_ridership",
+        F.explode(F.sequence("timestamp", "_upto", one)).alias("timestamp"),
     )
-    out = hours.join(hourly, ["station_complex_id", "timestamp"], "left")
-    return out.select(
+    seen = F.col("timestamp") == F.col("_seen")
+    return hours.select(
         "station_complex_id",
         "timestamp",
-        F.coalesce("total_ridership", F.lit(0).cast("bigint")).alias("total_ridership"),
-        F.col("total_ridership").isNotNull().alias("observed"),
+        F.when(seen, F.col("total_ridership")).otherwise(F.lit(0).cast("bigint")).alias("total_ridership"),
+        seen.alias("observed"),
     )
 
 
+def gap_filled(cleaned: DataFrame) -> DataFrame:
+    """The complete hourly series of every station (see
+    :func:`fill_silent_hours`), daylight-saving dates included since hours
+    are wall-clock steps with no zone."""
+    return fill_silent_hours(hourly_station_totals(cleaned))
+
+
 def missing_hours(cleaned: DataFrame) -> DataFrame:
     """Span, observed and silent hours per station and its longest silence."""
     hourly = hourly_station_totals(cleaned).select("station_complex_id", "timestamp")

@@ -103,8 +103,8 @@ def run_two_stage_job(
 
     Writes ``cleaned/``, ``quality_report/`` and ``station_hourly/``.  With
     ``handoff='text'`` the cleaned table is written as comma-joined part
-    files and the second stage reads those back, exactly as the original
-    chain; with ``parquet`` the types survive the hand-off.  A failing stage
+    files and the second stage reads those back as text, the classic
+    hand-off; with ``parquet`` the types survive the hand-off.  A failing stage
     stops the job; nothing already written is rolled back.  Every output
     path must be new."""
     base = output_base.rstrip("/")
@@ -127,8 +127,8 @@ def station_hourly_text_handoff(spark: SparkSession, data_dir: str) -> DataFrame
 
     Cleaned rows are written as comma-joined lines to a fresh folder under
     the shared checkpoint folder, read back and aggregated as text keys; a
-    value holding a comma shifts or drops that line, as in the original
-    chain."""
+    value holding a comma shifts or drops that line, as any unquoted
+    text hand-off does."""
     base = work_dir(spark, "text-handoff")
     cleaned_path = f"{base}/cleaned"
     sinks.write_cleaned(cleaning.clean_ridership(spark, data_dir), cleaned_path, fmt="text")

@@ -11,7 +11,7 @@ result as one full run.
 
 Every batch commits its output and the list of inputs it consumed together
 (see :class:`BatchLog`), so a restart skips exactly the finished inputs.
-The driver only ever holds the names of the next batch's inputs.
+Spark's driver only ever holds the names of the next batch's inputs.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Writers for the cleaned table, the station-hour totals and text lines.
 
-Text output is what the original part files look like: comma-joined values,
-no header, no quoting.  Parquet keeps the types.  Every writer refuses an
+Text output is the classic part-file layout: comma-joined values, no
+header, no quoting.  Parquet keeps the types.  Every writer refuses an
 existing output path, so a rerun never mixes old and new results.
 """
 

@@ -4,7 +4,7 @@ scans, and no more shuffles than the aggregates need."""
 import os
 import re
 
-from farebox.functions.text import FIELD_THEN_COMMA
+from farebox.functions.text import FIELD_SEPARATOR
 from farebox.plans import aggregation, cleaning
 
 
@@ -18,9 +18,10 @@ def physical(df) -> str:
 
 def test_field_split_is_evaluated_once_per_line(spark, sf001):
     plan = optimized(cleaning.clean_ridership(spark, sf001))
-    assert plan.count(FIELD_THEN_COMMA) == 1
+    assert plan.count(FIELD_SEPARATOR) == 1
+    assert plan.count("array_join(reverse(") == 1
     report = optimized(cleaning.ridership_quality_report(spark, sf001))
-    assert report.count(FIELD_THEN_COMMA) == 1
+    assert report.count(FIELD_SEPARATOR) == 1
 
 
 def test_no_python_evaluation_in_core_plans(spark, sf001):
