@@ -318,3 +318,18 @@ def year_over_year(cleaned_all_years: DataFrame, this_year: int = 2024, last_yea
     )
     last = F.col(f"total_{last_year}")
     return per.withColumn("ratio", F.when(last != 0, F.col(f"total_{this_year}") / last))
+
+
+def weekly_payment_mix(cleaned: DataFrame) -> DataFrame:
+    """Per week (Monday date): tap, card and other ridership, the total and
+    the tap share of the total."""
+    day = time.service_date("timestamp")
+    week = F.date_sub(day, F.weekday(day)).alias("week_start")
+    p = F.col("payment_method")
+    per = cleaned.groupBy(week).agg(
+        F.coalesce(F.sum(F.when(p == "tap", _riders())), F.lit(0)).alias("tap"),
+        F.coalesce(F.sum(F.when(p == "card", _riders())), F.lit(0)).alias("card"),
+        F.coalesce(F.sum(F.when((p != "tap") & (p != "card"), _riders())), F.lit(0)).alias("other"),
+        _total().alias("total"),
+    )
+    return per.withColumn("tap_share", F.col("tap") / F.col("total"))

@@ -190,3 +190,30 @@ def ridership_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     hourly = rollups.hourly_station_totals(_cleaned(spark, data_dir))
     history, recent = models.split_by_time(hourly)
     return models.score_hours(models.fit_anomaly_model(history), recent)
+
+
+def unreported_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations of the dimension with no cleaned reading under exactly their
+    id: silent or renamed stations, the reverse of ``orphan_station_ids``."""
+    reported = _cleaned(spark, data_dir).select("station_complex_id").distinct()
+    stations = _stations(spark, data_dir).select("station_complex_id", "station_complex", "borough")
+    return stations.join(reported, "station_complex_id", "left_anti")
+
+
+def weekly_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network ridership per week (starting Monday) by payment medium, with
+    the tap share, to follow the shift from cards to tap payments."""
+    return rollups.weekly_payment_mix(_cleaned(spark, data_dir))
+
+
+def reconcile_stored_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned line texts found on only one side: in the stored part files of
+    earlier cleaning runs, or in a fresh cleaning of the landing table.
+    ``stored_copies`` counts the stored rows carrying the text."""
+    fresh = aggregation.format_cleaned_lines(spark, data_dir).distinct().select("line", F.lit(1).alias("fresh"))
+    stored = landing.read_stored_cleaned(spark, data_dir).groupBy("line").agg(F.count(F.lit(1)).alias("stored_copies"))
+    both = stored.join(fresh, "line", "full_outer")
+    side = F.when(F.col("fresh").isNull(), "STORED_ONLY").otherwise("FRESH_ONLY")
+    return both.where(F.col("fresh").isNull() | F.col("stored_copies").isNull()).select(
+        "line", side.alias("side"), F.coalesce("stored_copies", F.lit(0)).cast("bigint").alias("stored_copies")
+    )
