@@ -48,3 +48,11 @@ def with_global_position(df: DataFrame, order: Sequence[Column], partitions: int
     joined = numbered.join(F.broadcast(offsets), "_pid")
     pos = (F.col("_offset") + F.col("_local") + 1).alias(out)
     return joined.select(pos, *[c for c in df.columns])
+
+
+def order_output(df: DataFrame, cols: Sequence[str], sep: str, partitions: int | None = None) -> DataFrame:
+    """Rows with their position in the byte order of their ``sep``-joined
+    columns (the line for ``,``, the grouping key for ``|``); ties keep
+    consecutive positions."""
+    key = F.concat_ws(sep, *[F.col(c).cast("string") for c in cols])
+    return with_global_position(df, [key.cast("binary")], partitions=partitions)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions import text, time
+from farebox.operators import rules
 
 HEADER_PREFIX = "transit_timestamp"
 
@@ -131,28 +132,15 @@ def classify_lines(
             "*",
             time.transit_time_parts("time_text").alias("_parts"),
             text.parse_int32("ridership_text").alias("ridership"),
-            text.is_missing("station_complex_id").alias("_station_missing"),
-            text.is_missing("ridership_text").alias("_ridership_missing"),
-            text.is_missing("payment_method").alias("_payment_missing"),
-            text.is_missing("fare_class_category").alias("_fare_class_missing"),
+            text.is_missing("station_complex_id").alias("station_missing"),
+            text.is_missing("ridership_text").alias("ridership_missing"),
+            text.is_missing("payment_method").alias("payment_missing"),
+            text.is_missing("fare_class_category").alias("fare_class_missing"),
         )
         .withColumn("parsed", time.lenient_timestamp("_parts"))
         .withColumn("timestamp", time.lenient_timestamp("_parts", floor_to_hour=True))
     )
-    wrong_year = F.lit(False) if year is None else (F.year("parsed") != F.lit(year))
-    outcome = (
-        F.when(F.col("n_fields") < layout.min_fields, INVALID_TIMESTAMP)
-        .when(F.col("parsed").isNull(), INVALID_TIMESTAMP)
-        .when(wrong_year, FILTERED_WRONG_YEAR)
-        .when(F.col("_station_missing"), INVALID_STATION_ID)
-        .when(
-            F.col("_ridership_missing") | F.col("ridership").isNull() | (F.col("ridership") <= 0),
-            INVALID_RIDERSHIP,
-        )
-        .when(F.col("_payment_missing"), NULL_PAYMENT_METHOD)
-        .when(F.col("_fare_class_missing"), NULL_FARE_CLASS_CATEGORY)
-        .otherwise(VALID_RECORDS)
-    )
+    outcome = rules.first_failure(rules.ordered_rules(year, layout.min_fields), VALID_RECORDS)
     return parsed.select(
         *keep,
         "n_fields",
@@ -165,10 +153,10 @@ def classify_lines(
         "timestamp",
         "ridership",
         F.col("_parts").alias("time_parts"),
-        F.col("_station_missing").alias("station_missing"),
-        F.col("_payment_missing").alias("payment_missing"),
-        F.col("_fare_class_missing").alias("fare_class_missing"),
-        F.col("_ridership_missing").alias("ridership_missing"),
+        "station_missing",
+        "payment_missing",
+        "fare_class_missing",
+        "ridership_missing",
         outcome.alias("outcome"),
     )
 
@@ -186,3 +174,29 @@ def deduplicate(cleaned: DataFrame) -> DataFrame:
     task before the shuffle, so heavily repeated readings cost one row per
     task on the wire."""
     return cleaned.distinct()
+
+
+def parse_timestamps(df: DataFrame, col: str, out: str = "parsed") -> DataFrame:
+    """Add the lenient parse of the transit time text in ``col`` (NULL when
+    it does not parse)."""
+    return df.withColumn(out, time.lenient_timestamp(time.transit_time_parts(col)))
+
+
+def truncate_to_hour(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
+    """Drop minutes and seconds of the ``timestamp_ntz`` column ``col``."""
+    return df.withColumn(out or col, time.floor_hour(col))
+
+
+def flag_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Add ``<col>_missing`` for each column: NULL, blank, null or none."""
+    return df.select("*", *[text.is_missing(c).alias(f"{c}_missing") for c in cols])
+
+
+def parse_integers(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Replace each text column by its strict 32-bit integer value (or NULL)."""
+    return df.select(*[text.parse_int32(c).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def format_lines(df: DataFrame, cols: Sequence[str], out: str = "line") -> DataFrame:
+    """Comma-join the columns as text with no quoting or escaping."""
+    return df.select(text.join_fields(*cols).alias(out))

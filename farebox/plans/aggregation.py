@@ -161,3 +161,21 @@ def order_station_hourly_output(spark: SparkSession, data_dir: str) -> DataFrame
     lines = totals.select(text.join_fields(*sinks.STATION_HOURLY_COLUMNS).alias("line"), key.alias("_key"))
     ordered = ordering.with_global_position(lines, ordering.byte_order("_key", "line"))
     return ordered.select("position", "line")
+
+
+def drop_unusable_rows(parsed: DataFrame) -> DataFrame:
+    """Stored cleaned lines the second stage can use: at least 5 fields and a
+    strict 32-bit integer in field 4 (zero and negative kept)."""
+    return parsed.where((F.col("n_fields") >= 5) & F.col("ridership").isNotNull())
+
+
+def drop_empty_payment(parsed: DataFrame) -> DataFrame:
+    """Drop rows whose payment method is the empty string; an empty time or
+    station stays a valid key."""
+    return parsed.where(F.col("payment_method") != "")
+
+
+def aggregate_ridership(cleaned: DataFrame) -> DataFrame:
+    """The second stage on typed cleaned rows or on parsed stored lines:
+    drop empty payment methods, then total per hour, station and payment."""
+    return aggregates.sum_by_station_hour(drop_empty_payment(cleaned))

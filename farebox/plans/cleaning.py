@@ -59,7 +59,8 @@ def run_cleaning_job(
     sinks.require_absent(spark, output_path, report_path)
     lines = landing.read_lines(spark, input_path) if input_format == "text" else spark.read.parquet(input_path)
     classified = records.classify_lines(drop_headers(lines.select("line")), year=year)
-    stored = sinks.stage(classified)
+    # Both outputs need only the outcome and the five cleaned columns.
+    stored = sinks.stage(classified.select("outcome", *records.CLEANED_COLUMNS))
     try:
         cleaned = records.deduplicate(records.project_cleaned(stored))
         sinks.write_cleaned(cleaned, output_path, fmt=output_format)

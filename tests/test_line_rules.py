@@ -153,3 +153,25 @@ def test_split_matches_brute_force_rule(spark):
     df = spark.createDataFrame([(s,) for s in strings], "line string")
     got = {r.line: r.f for r in df.select("line", text.split_fields("line").alias("f")).collect()}
     assert all(got[s] == brute(s) for s in strings)
+
+
+def test_rule_filters_in_order_keep_exactly_the_valid_lines(spark):
+    from farebox.operators import rules
+
+    rows = [(cid, build_line(ch)) for cid, ch, _ in CASES]
+    df = spark.createDataFrame(rows, "case_id string, line string")
+    classified = records.classify_lines(records.drop_headers(df), keep=["case_id"])
+    kept = classified
+    for step in (
+        rules.require_field_count,
+        lambda d: d.where(d.parsed.isNotNull()),
+        rules.filter_year,
+        rules.require_station,
+        rules.require_positive_count,
+        rules.require_payment_method,
+        rules.require_fare_class,
+    ):
+        kept = step(kept)
+    valid = {r.case_id for r in classified.where(F.col("outcome") == "VALID_RECORDS").collect()}
+    assert {r.case_id for r in kept.collect()} == valid
+    assert valid == {cid for cid, _, want in CASES if want[:4] == "2024"}
