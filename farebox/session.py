@@ -12,7 +12,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
     Adaptive execution coalesces small shuffle partitions and splits skewed
     join partitions at run time; every calculation in this library is
-    zone-free, and UTC only affects how instants are displayed."""
+    zone-free, and UTC only affects how instants are displayed.  Streaming
+    state (every distinct reading seen) lives in RocksDB, off the JVM heap."""
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
@@ -23,6 +24,10 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
