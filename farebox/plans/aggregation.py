@@ -58,8 +58,7 @@ def read_cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     ridership included; empty payment methods are dropped only later, per
     group)."""
     parsed = parse_cleaned_lines(landing.read_stored_cleaned(spark, data_dir))
-    usable = parsed.where((F.col("n_fields") >= 5) & F.col("ridership").isNotNull())
-    return usable.select("line_id", "timestamp", "station_complex_id", "payment_method", "ridership")
+    return drop_unusable_rows(parsed).select("line_id", "timestamp", "station_complex_id", "payment_method", "ridership")
 
 
 def aggregation_dropped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +72,20 @@ def aggregate_cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate_lines(parse_cleaned_lines(landing.read_stored_cleaned(spark, data_dir)))
 
 
+def read_cleaned(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Cleaned part files (text, a directory or glob) read the way the second
+    stage reads them: ``timestamp, station_complex_id, payment_method`` as
+    text and ``ridership`` as an integer, unusable lines dropped."""
+    parsed = parse_cleaned_lines(landing.read_lines(spark, paths), keep=())
+    return drop_unusable_rows(parsed).select("timestamp", "station_complex_id", "payment_method", "ridership")
+
+
 def run_aggregation_job(spark: SparkSession, input_path: str, output_path: str, output_format: str = "text") -> None:
     """Read cleaned part files (a directory or glob of text files) and write
     the totals; refuses an existing output path."""
     sinks.require_absent(spark, output_path)
-    parsed = parse_cleaned_lines(landing.read_lines(spark, input_path), keep=())
-    sinks.write_station_hourly(aggregate_lines(parsed), output_path, fmt=output_format)
+    totals = aggregate_ridership(read_cleaned(spark, input_path))
+    sinks.write_station_hourly(totals, output_path, fmt=output_format)
 
 
 def station_hourly(cleaned: DataFrame) -> DataFrame:
@@ -132,8 +139,7 @@ def station_hourly_text_handoff(spark: SparkSession, data_dir: str) -> DataFrame
     base = work_dir(spark, "text-handoff")
     cleaned_path = f"{base}/cleaned"
     sinks.write_cleaned(cleaning.clean_ridership(spark, data_dir), cleaned_path, fmt="text")
-    parsed = parse_cleaned_lines(landing.read_lines(spark, f"{cleaned_path}/part-*"), keep=())
-    totals = aggregate_lines(parsed)
+    totals = aggregate_ridership(read_cleaned(spark, f"{cleaned_path}/part-*"))
     sinks.write_station_hourly(totals, f"{base}/station_hourly", fmt="text")
     return totals
 
