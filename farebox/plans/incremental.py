@@ -80,7 +80,8 @@ def clean_incrementally(
     """Clean ``lines`` (landing rows) file by file in order of arrival, ties
     by file name.  Returns the number of batches committed by this call."""
     log = BatchLog(spark, state_dir)
-    files = lines.groupBy("source_file").agg(F.min("received_at").alias("received_at"))
+    # One row per landing file, computed once for all batches of this call.
+    files = sinks.stage(lines.groupBy("source_file").agg(F.min("received_at").alias("received_at")))
     made = 0
     while max_batches is None or made < max_batches:
         done = log.read("files")
@@ -102,6 +103,7 @@ def clean_incrementally(
         finally:
             sinks.release(classified)
         made += 1
+    sinks.release(files)
     return made
 
 
@@ -136,7 +138,7 @@ def aggregate_incrementally(
     """Aggregate stored cleaned lines (``line_id, part_file, line``) part file
     by part file in byte order of the names."""
     log = BatchLog(spark, state_dir)
-    parts = stored.select("part_file").distinct()
+    parts = sinks.stage(stored.select("part_file").distinct())
     made = 0
     while max_batches is None or made < max_batches:
         done = log.read("parts")
@@ -152,6 +154,7 @@ def aggregate_incrementally(
             }
         )
         made += 1
+    sinks.release(parts)
     return made
 
 
@@ -185,7 +188,7 @@ def upsert_station_hourly_by_day(
     finished day is processed once more, which changes no total."""
     log = BatchLog(spark, state_dir)
     dated = lines.withColumn("arrival_date", time.utc_date("received_at"))
-    days = dated.select("arrival_date").distinct()
+    days = sinks.stage(dated.select("arrival_date").distinct())
     made = 0
     while max_batches is None or made < max_batches:
         done = log.read("days")
@@ -218,6 +221,7 @@ def upsert_station_hourly_by_day(
         )
         sinks.release(readings)
         made += 1
+    sinks.release(days)
     return made
 
 

@@ -40,16 +40,6 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
         raise OutputExistsError(f"output path already exists: {', '.join(taken)}")
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomically rename ``src`` to ``dst`` (directory rename on HDFS and
-    local filesystems).  Returns False when ``dst`` exists."""
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    if fs.exists(d):
-        return False
-    return bool(fs.rename(s, d))
-
-
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Create ``path`` and its parents when missing."""
     fs, p = _fs(spark, path)
