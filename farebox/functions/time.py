@@ -34,8 +34,9 @@ def transit_time_parts(text: str | Column) -> Column:
     return F.when(matched != "", parts)
 
 
-def lenient_timestamp(parts: str | Column, floor_to_hour: bool = False) -> Column:
-    """Build a ``timestamp_ntz`` from the parts of :func:`transit_time_parts`.
+def lenient_timestamp(parts: str, floor_to_hour: bool = False) -> Column:
+    """Build a ``timestamp_ntz`` from the parts column ``parts`` made by
+    :func:`transit_time_parts`.
 
     The result starts at January 1 of the year and adds month - 1 months,
     day - 1 days, the hours (12 counts as 0, PM adds 12), minutes and
@@ -43,23 +44,19 @@ def lenient_timestamp(parts: str | Column, floor_to_hour: bool = False) -> Colum
     13:00 PM is 01:00 on the next day.  With ``floor_to_hour`` minutes and
     seconds only contribute the whole hours they make up.
     """
-    p = _col(parts)
-    month = F.get(p, 0).cast("int")
-    day = F.get(p, 1).cast("int")
-    year = F.get(p, 2).cast("int")
-    hour = F.get(p, 3).cast("int")
-    minute = F.get(p, 4).cast("int")
-    second = F.get(p, 5).cast("int")
-    pm = F.upper(F.get(p, 6)) == "PM"
-    hour_of_day = F.when(hour == 12, 0).otherwise(hour) + F.when(pm, 12).otherwise(0)
-    start = F.try_make_timestamp_ntz(year, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    months = F.make_ym_interval(F.lit(0), month - 1)
+    p = f"`{parts}`"
+    hour_of_day = (
+        f"(CASE WHEN CAST(get({p}, 3) AS INT) = 12 THEN 0 ELSE CAST(get({p}, 3) AS INT) END"
+        f" + CASE WHEN upper(get({p}, 6)) = 'PM' THEN 12 ELSE 0 END)"
+    )
+    minute, second = f"CAST(get({p}, 4) AS INT)", f"CAST(get({p}, 5) AS INT)"
     if floor_to_hour:
-        whole_hours = F.floor((minute * 60 + second) / 3600).cast("int")
-        clock = F.make_dt_interval(day - 1, hour_of_day + whole_hours, F.lit(0), F.lit(0))
+        clock = f"make_dt_interval(CAST(get({p}, 1) AS INT) - 1, {hour_of_day} + ({minute} * 60 + {second}) div 3600, 0, 0)"
     else:
-        clock = F.make_dt_interval(day - 1, hour_of_day, minute, second)
-    return start + months + clock
+        clock = f"make_dt_interval(CAST(get({p}, 1) AS INT) - 1, {hour_of_day}, {minute}, {second})"
+    start = f"try_make_timestamp_ntz(CAST(get({p}, 2) AS INT), 1, 1, 0, 0, 0)"
+    months = f"make_ym_interval(0, CAST(get({p}, 0) AS INT) - 1)"
+    return F.expr(f"{start} + {months} + {clock}")
 
 
 def floor_hour(ts: str | Column) -> Column:
