@@ -88,3 +88,21 @@ def test_anomaly_scores_rank_injected_spikes_first(spark):
     scored = models.score_hours(models.fit_anomaly_model(history), recent).orderBy(F.desc("score")).collect()
     assert {r.timestamp for r in scored[:3]} == spikes
     assert all(abs(r.score) < 5 for r in scored[3:])
+
+
+def test_forecast_beats_a_flat_mean_on_a_held_out_week(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    hourly = rollups.hourly_station_totals(cleaning.clean_ridership(spark, d))
+    history, recent = models.split_by_time(hourly, holdout_days=7)
+    forecast = models.seasonal_forecast(history, history_days=28, horizon_hours=168)
+    last = recent.agg(F.max("timestamp").cast("string")).first()[0]
+    actual = models.zero_filled(hourly).where(F.col("timestamp") <= F.lit(last).cast("timestamp_ntz"))
+    flat = models.zero_filled(history).groupBy("station_complex_id").agg(F.avg("total_ridership").alias("flat"))
+    scored = forecast.join(actual, ["station_complex_id", "timestamp"]).join(flat, "station_complex_id")
+    err = scored.agg(
+        F.avg(F.abs(F.col("forecast") - F.col("total_ridership"))).alias("seasonal"),
+        F.avg(F.abs(F.col("flat") - F.col("total_ridership"))).alias("flat"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    assert err.n > 0
+    assert err.seasonal < err.flat

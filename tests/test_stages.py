@@ -166,3 +166,12 @@ def test_cleaning_job_refuses_existing_output(spark, tmp_path):
     with pytest.raises(sinks.OutputExistsError):
         cleaning.run_cleaning_job(spark, src, str(out), str(tmp_path / "report"))
     assert not os.path.exists(tmp_path / "report")
+
+
+def test_text_lines_round_trip_through_the_second_stage_reader(spark):
+    cleaned = cleaning.clean(lines_df(spark, RAW)).cleaned
+    lines = sinks.format_cleaned(cleaned)
+    parsed = aggregation.parse_cleaned_lines(lines, keep=())
+    back = parsed.select(F.col("timestamp").cast("timestamp_ntz").alias("timestamp"), "station_complex_id", "payment_method", "ridership")
+    assert sorted(back.collect()) == sorted(cleaned.select("timestamp", "station_complex_id", "payment_method", "ridership").collect())
+    assert parsed.where(F.col("reason").isNotNull()).count() == 0
