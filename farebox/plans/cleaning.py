@@ -48,24 +48,33 @@ def run_cleaning_job(
     year: int = 2024,
     input_format: str = "text",
     output_format: str = "text",
+    quarantine_path: str | None = None,
 ) -> list[tuple[str, int]]:
     """Read raw export lines, write the cleaned table and its quality report.
 
     ``input_format`` is ``text`` for raw export files or ``parquet`` for a
-    landing table with a ``line`` column.  Both outputs refuse an existing
-    path.  The classified lines are parsed once and reused by both outputs.
+    landing table with a ``line`` column.  With ``quarantine_path`` every
+    rejected line is also written there as Parquet with its ``reason``, so
+    rejects can be inspected and replayed.  Every output refuses an existing
+    path.  The classified lines are parsed once and reused by all outputs.
     Returns the report as ``(counter, records)`` pairs (eight rows).
     """
-    sinks.require_absent(spark, output_path, report_path)
+    outputs = [output_path, report_path] + ([quarantine_path] if quarantine_path else [])
+    sinks.require_absent(spark, *outputs)
     lines = landing.read_lines(spark, input_path) if input_format == "text" else spark.read.parquet(input_path)
-    classified = records.classify_lines(drop_headers(lines.select("line")), year=year)
-    # Both outputs need only the outcome and the five cleaned columns.
-    stored = sinks.stage(classified.select("outcome", *records.CLEANED_COLUMNS))
+    classified = records.classify_lines(drop_headers(lines), year=year, keep=["line"] if quarantine_path else ())
+    # The outputs need only the outcome, the five cleaned columns and, for
+    # the quarantine, the raw line.
+    kept = ["outcome", *records.CLEANED_COLUMNS] + (["line"] if quarantine_path else [])
+    stored = sinks.stage(classified.select(*kept))
     try:
         cleaned = records.deduplicate(records.project_cleaned(stored))
         sinks.write_cleaned(cleaned, output_path, fmt=output_format)
         report = aggregates.quality_report(stored)
         report.write.mode("errorifexists").parquet(report_path)
+        if quarantine_path:
+            rejected = stored.where(F.col("outcome") != VALID_RECORDS).select(F.col("outcome").alias("reason"), "line")
+            rejected.write.mode("errorifexists").parquet(quarantine_path)
     finally:
         sinks.release(stored)
     return [(r["counter"], r["records"]) for r in spark.read.parquet(report_path).collect()]
@@ -102,6 +111,14 @@ def clean_ridership_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned_readings(spark, data_dir, None).withColumn("year", F.year("timestamp"))
 
 
+def write_cleaned_by_year(cleaned_all_years: DataFrame, path: str) -> None:
+    """Write the all-years cleaned table as Parquet laid out by ``year``, so
+    a reader of one year scans only that year's folder.  Refuses an
+    existing path."""
+    by_year = cleaned_all_years.repartition("year")
+    by_year.write.mode("errorifexists").partitionBy("year").parquet(path)
+
+
 def ridership_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight counters of the cleaning job over the landing table."""
     return clean(landing.read_landing(spark, data_dir).select("line")).report

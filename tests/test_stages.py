@@ -175,3 +175,44 @@ def test_text_lines_round_trip_through_the_second_stage_reader(spark):
     back = parsed.select(F.col("timestamp").cast("timestamp_ntz").alias("timestamp"), "station_complex_id", "payment_method", "ridership")
     assert sorted(back.collect()) == sorted(cleaned.select("timestamp", "station_complex_id", "payment_method", "ridership").collect())
     assert parsed.where(F.col("reason").isNotNull()).count() == 0
+
+
+def test_cleaning_job_writes_the_quarantine_beside_the_cleaned_table(spark, tmp_path):
+    src = _write_raw(tmp_path, RAW)
+    counters = dict(
+        cleaning.run_cleaning_job(spark, src, str(tmp_path / "cleaned"), str(tmp_path / "report"), quarantine_path=str(tmp_path / "quarantine"))
+    )
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    per_reason = {r.reason: r["count"] for r in quarantine.groupBy("reason").count().collect()}
+    assert per_reason == {k: v for k, v in counters.items() if k not in ("TOTAL_RECORDS", "VALID_RECORDS") and v}
+    assert sorted(r.line for r in quarantine.collect()) == sorted([RAW[8], RAW[9]])
+
+
+def test_a_failing_first_stage_writes_no_totals(spark, tmp_path):
+    out = tmp_path / "out"
+    with pytest.raises(Exception):
+        aggregation.run_two_stage_job(spark, str(tmp_path / "no-such-input"), str(out))
+    assert not (out / "station_hourly").exists()
+
+
+def test_single_stage_writers_refuse_existing_paths(spark, tmp_path):
+    cleaned = cleaning.clean(lines_df(spark, RAW)).cleaned
+    target = str(tmp_path / "lines")
+    sinks.write_cleaned(cleaned, target)
+    with pytest.raises(Exception):
+        sinks.write_cleaned(cleaned, target)
+    parts = tmp_path / "parts"
+    sinks.write_cleaned(cleaned, str(parts))
+    aggregation.run_aggregation_job(spark, f"{parts}/part-*", str(tmp_path / "totals"))
+    with pytest.raises(sinks.OutputExistsError):
+        aggregation.run_aggregation_job(spark, f"{parts}/part-*", str(tmp_path / "totals"))
+
+
+def test_all_years_table_is_laid_out_by_year(spark, tmp_path):
+    lines = RAW + ['01/05/2022 03:00:00 PM,subway,1,"Stop 1 (A,C)",North,tap,Full,4,0,40.7,-73.9,P']
+    all_years = cleaning.clean(lines_df(spark, lines), year=None).cleaned.withColumn("year", F.year("timestamp"))
+    path = tmp_path / "by_year"
+    cleaning.write_cleaned_by_year(all_years, str(path))
+    assert sorted(p.name for p in path.iterdir() if p.name.startswith("year=")) == ["year=2022", "year=2023", "year=2024"]
+    back = spark.read.parquet(str(path)).where(F.col("year") == 2024)
+    assert back.count() == 6
