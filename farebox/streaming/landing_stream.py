@@ -65,6 +65,16 @@ def start_cleaning(stream: DataFrame, output_dir: str, checkpoint_dir: str, year
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def start_cleaning_and_counters(stream: DataFrame, output_dir: str, counters_dir: str, checkpoint_dir: str, year: int = 2024, available_now: bool = True) -> list[StreamingQuery]:
+    """Keep the cleaned table and the running quality counters current from
+    one landing stream: two queries, each with its own checkpoint folder."""
+    base = checkpoint_dir.rstrip("/")
+    return [
+        start_cleaning(stream, output_dir, f"{base}/cleaned", year, available_now),
+        start_quality_counters(stream, counters_dir, f"{base}/counters", year, available_now),
+    ]
+
+
 def _snapshot_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # A replayed micro-batch rewrites the same snapshot: idempotent.
