@@ -216,3 +216,17 @@ def test_all_years_table_is_laid_out_by_year(spark, tmp_path):
     assert sorted(p.name for p in path.iterdir() if p.name.startswith("year=")) == ["year=2022", "year=2023", "year=2024"]
     back = spark.read.parquet(str(path)).where(F.col("year") == 2024)
     assert back.count() == 6
+
+
+def test_deduplicated_landing_table_is_written_once_per_line_id(spark, sf001, tmp_path):
+    from farebox.plans import landing_audit
+    from farebox.sources import landing
+
+    out = str(tmp_path / "landing_dedup")
+    landing_audit.write_deduplicated_landing(spark, sf001, out)
+    written = spark.read.parquet(out)
+    source = landing.read_landing(spark, sf001)
+    assert written.count() == written.select("line_id").distinct().count() == source.select("line_id").distinct().count()
+    assert written.columns == ["line_id", "source_file", "line_no", "received_at", "line"]
+    with pytest.raises(Exception):
+        landing_audit.write_deduplicated_landing(spark, sf001, out)
