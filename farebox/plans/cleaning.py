@@ -91,9 +91,11 @@ def cleaned_readings(spark: SparkSession, data_dir: str, year: int | None = 2024
     return clean(landing.read_landing(spark, data_dir).select("line"), year=year).cleaned
 
 
-def _distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Rows sharing a line_id are exact copies, so one per id is the line set.
-    return drop_headers(landing.read_landing(spark, data_dir)).dropDuplicates(["line_id"])
+def _once_per_id(df: DataFrame) -> DataFrame:
+    # Rows sharing a line_id are exact copies, so any one of them stands for
+    # the line.  Views de-duplicate after the narrow parse, so the shuffle
+    # carries the id and a few values, not the raw line.
+    return df.dropDuplicates(["line_id"])
 
 
 def clean_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,54 +133,60 @@ def drop_header_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positional fields of each distinct non-header line."""
-    df = _distinct_lines(spark, data_dir).select("line_id", text.split_fields("line").alias("fields"))
-    return df.select("line_id", F.size("fields").alias("n_fields"), "fields")
+    rows = drop_headers(landing.read_landing(spark, data_dir))
+    df = records.barrier(rows.select("line_id", text.split_fields("line").alias("fields")))
+    return _once_per_id(df.select("line_id", F.size("fields").alias("n_fields"), "fields"))
 
 
 def normalize_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized fields of each distinct line with enough fields."""
-    df = _distinct_lines(spark, data_dir).select("line_id", text.split_fields("line").alias("fields"))
+    rows = drop_headers(landing.read_landing(spark, data_dir))
+    df = records.barrier(rows.select("line_id", text.split_fields("line").alias("fields")))
     df = df.where(F.size("fields") >= records.DEFAULT_LAYOUT.min_fields)
-    return records.normalize_fields(df).select("line_id", "fields")
+    return _once_per_id(records.normalize_fields(df).select("line_id", "fields"))
 
 
-def _classified_distinct(spark: SparkSession, data_dir: str, year: int | None = 2024) -> DataFrame:
-    return records.classify_lines(_distinct_lines(spark, data_dir), year=year, keep=["line_id"])
+def _classified_rows(spark: SparkSession, data_dir: str, year: int | None = 2024) -> DataFrame:
+    return classified_landing(spark, data_dir, year=year, keep=["line_id"])
 
 
 def flag_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which required fields of each line count as missing."""
-    df = _classified_distinct(spark, data_dir)
-    return df.where(F.col("n_fields") >= records.DEFAULT_LAYOUT.min_fields).select(
-        "line_id", "station_missing", "payment_missing", "fare_class_missing", "ridership_missing"
+    df = _classified_rows(spark, data_dir)
+    return _once_per_id(
+        df.where(F.col("n_fields") >= records.DEFAULT_LAYOUT.min_fields).select(
+            "line_id", "station_missing", "payment_missing", "fare_class_missing", "ridership_missing"
+        )
     )
 
 
 def parse_transit_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lenient parse of each line's transit time and its hour."""
-    df = _classified_distinct(spark, data_dir)
-    return df.where(F.col("n_fields") >= records.DEFAULT_LAYOUT.min_fields).select(
-        "line_id", F.col("time_text").alias("transit_timestamp"), "parsed", F.col("timestamp").alias("hour")
+    df = _classified_rows(spark, data_dir)
+    return _once_per_id(
+        df.where(F.col("n_fields") >= records.DEFAULT_LAYOUT.min_fields).select(
+            "line_id", F.col("time_text").alias("transit_timestamp"), "parsed", F.col("timestamp").alias("hour")
+        )
     )
 
 
 def parse_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict 32-bit parse of each line's ridership text."""
-    df = _classified_distinct(spark, data_dir)
-    return df.where(F.col("n_fields") >= records.DEFAULT_LAYOUT.min_fields).select(
-        "line_id", "ridership_text", "ridership"
+    df = _classified_rows(spark, data_dir)
+    return _once_per_id(
+        df.where(F.col("n_fields") >= records.DEFAULT_LAYOUT.min_fields).select("line_id", "ridership_text", "ridership")
     )
 
 
 def classify_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single outcome of each distinct non-header line."""
-    return _classified_distinct(spark, data_dir).select("line_id", "outcome")
+    return _once_per_id(_classified_rows(spark, data_dir).select("line_id", "outcome"))
 
 
 def timestamp_rollover_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose time text has out-of-range parts that lenient parsing rolled
     over, with the outcome the line got."""
-    df = _classified_distinct(spark, data_dir).where(F.col("parsed").isNotNull())
+    df = _classified_rows(spark, data_dir).where(F.col("parsed").isNotNull())
     parts = F.col("time_parts")
     month, day, year = (F.get(parts, i).cast("int") for i in range(3))
     hour, minute, second = (F.get(parts, i).cast("int") for i in range(3, 6))
@@ -193,7 +201,7 @@ def timestamp_rollover_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         | (minute > 59)
         | (second > 59)
     )
-    return df.where(rolled).select("line_id", F.col("time_text").alias("transit_timestamp"), "parsed", "outcome")
+    return _once_per_id(df.where(rolled).select("line_id", F.col("time_text").alias("transit_timestamp"), "parsed", "outcome"))
 
 
 def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
