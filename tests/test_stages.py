@@ -230,3 +230,13 @@ def test_deduplicated_landing_table_is_written_once_per_line_id(spark, sf001, tm
     assert written.columns == ["line_id", "source_file", "line_no", "received_at", "line"]
     with pytest.raises(Exception):
         landing_audit.write_deduplicated_landing(spark, sf001, out)
+
+
+def test_command_line_runs_both_stages(spark, tmp_path, capsys):
+    from farebox.__main__ import main
+
+    src = _write_raw(tmp_path, RAW)
+    assert main(["run", src, str(tmp_path / "cli"), "--handoff", "text"]) == 0
+    printed = capsys.readouterr().out
+    assert "TOTAL_RECORDS: 9" in printed and "VALID_RECORDS: 7" in printed
+    assert sorted(r.value for r in spark.read.text(str(tmp_path / "cli" / "station_hourly")).collect()) == sorted(TOTALS_ORDERED)
