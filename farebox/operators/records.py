@@ -107,9 +107,12 @@ def classify_lines(
     ``time_text``, ``station_complex_id``, ``payment_method``,
     ``fare_class_category`` and ``ridership_text`` (NULL for lines with too
     few fields), the parsed ``parsed`` time and its hour ``timestamp``, the
-    parsed ``ridership``, and ``outcome``: the first rule the line fails, in
-    the order fewer fields or unparsable time, year, station, ridership,
-    payment method, fare class; otherwise ``VALID_RECORDS``.  With
+    parsed ``ridership``, the captured ``time_parts`` (month, day, year,
+    hour, minute, second, marker), the flags ``station_missing``,
+    ``payment_missing``, ``fare_class_missing`` and ``ridership_missing``,
+    and ``outcome``: the first rule of :mod:`farebox.operators.rules` the
+    line fails (fewer fields or unparsable time, year, station, ridership,
+    payment method, fare class), otherwise ``VALID_RECORDS``.  With
     ``year=None`` the year rule is skipped.
     """
     keep = list(keep)
