@@ -102,7 +102,8 @@ def classify_lines(
 ) -> DataFrame:
     """Give each non-header line its outcome and parsed values.
 
-    ``df`` must already be free of header lines (see :func:`drop_headers`).
+    Header lines are classified like any other line, so drop them first
+    (:func:`drop_headers`) or ignore their outcome.
     Output columns: ``keep``, then ``n_fields``, the normalized texts
     ``time_text``, ``station_complex_id``, ``payment_method``,
     ``fare_class_category`` and ``ridership_text`` (NULL for lines with too

@@ -222,14 +222,12 @@ def duplicate_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality counters per source file; files with only headers read 0."""
     rows = landing.read_landing(spark, data_dir).select("source_file", "line")
+    # One pass over every row: header lines keep their file but get no
+    # outcome, so header-only files still get a row of zeros.
+    classified = records.classify_lines(rows, keep=["source_file", "line"])
     is_header = F.col("line").startswith(records.HEADER_PREFIX)
-    # Headers are kept as rows with no outcome so that header-only files
-    # still get a row of zeros; every count below ignores them.
-    body = records.classify_lines(rows.where(~is_header), keep=["source_file"]).select("source_file", "outcome")
-    heads = rows.where(is_header).select("source_file", F.lit(None).cast("string").alias("outcome"))
-    both = body.unionByName(heads)
-    o = F.col("outcome")
-    return both.groupBy("source_file").agg(
+    o = F.when(~is_header, F.col("outcome"))
+    return classified.groupBy("source_file").agg(
         F.count(o).alias("total_records"),
         *[F.count_if(o == name).alias(name.lower()) for name in records.OUTCOMES],
     )
