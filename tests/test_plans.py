@@ -1,7 +1,6 @@
 """Plan shape: one field split per line, no Python in the plan, pruned
 scans, and no more shuffles than the aggregates need."""
 
-import os
 import re
 
 from farebox.functions.text import FIELD_SEPARATOR
