@@ -23,6 +23,8 @@ jobs with the RocksDB state store provider.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -77,12 +79,19 @@ def start_cleaning_and_counters(stream: DataFrame, output_dir: str, counters_dir
 
 def _snapshot_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # A replayed micro-batch rewrites the same snapshot: idempotent.
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        # A replayed micro-batch writes the same rows again under a new
+        # attempt folder; readers take one attempt per batch.
+        batch.write.mode("errorifexists").parquet(f"{path}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     return write
 
 
+def _one_attempt_per_batch(snaps: DataFrame) -> DataFrame:
+    """Keep the rows of one attempt (the largest name) for every batch."""
+    chosen = snaps.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return snaps.join(chosen, ["batch", "attempt"], "left_semi")
+
+
 def start_quality_counters(stream: DataFrame, output_dir: str, checkpoint_dir: str, year: int = 2024, available_now: bool = True) -> StreamingQuery:
     counts = _classified(stream, year).groupBy("outcome").agg(F.count(F.lit(1)).alias("records"))
     writer = (
@@ -96,7 +105,8 @@ def start_quality_counters(stream: DataFrame, output_dir: str, checkpoint_dir: s
 def read_quality_counters(spark: SparkSession, output_dir: str) -> DataFrame:
     """The eight counters of the latest snapshot, zeros included."""
     snaps = spark.read.parquet(output_dir)
-    latest = snaps.where(F.col("batch") == snaps.agg(F.max("batch")).first()[0])
+    latest_batch = snaps.agg(F.max("batch")).first()[0]
+    latest = _one_attempt_per_batch(snaps.where(F.col("batch") == latest_batch))
     names = spark.createDataFrame([(i, c) for i, c in enumerate(records.COUNTERS)], "ord int, counter string")
     per = latest.select(F.col("outcome").alias("counter"), "records")
     total = latest.agg(F.lit(records.TOTAL_RECORDS).alias("counter"), F.sum("records").alias("records"))
@@ -117,7 +127,7 @@ def start_station_hourly(stream: DataFrame, output_dir: str, checkpoint_dir: str
 
 def read_station_hourly(spark: SparkSession, output_dir: str) -> DataFrame:
     """The sink merged by key: per key, the total of the latest micro-batch."""
-    updates = spark.read.parquet(output_dir)
+    updates = _one_attempt_per_batch(spark.read.parquet(output_dir))
     return updates.groupBy(*KEY).agg(F.max_by("total_ridership", F.col("batch").cast("bigint")).alias("total_ridership"))
 
 
