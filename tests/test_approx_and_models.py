@@ -61,6 +61,8 @@ def test_clusters_follow_shape_not_volume(spark):
     assert len({got[f"m{i}"] for i in range(3)}) == 1
     assert len({got[f"e{i}"] for i in range(3)}) == 1
     assert got["m0"] != got["e0"]
+    # Labels follow the centre's peak hour: the morning profile comes first.
+    assert (got["m0"], got["e0"]) == (0, 1)
 
 
 def test_forecast_repeats_a_weekly_pattern(spark):
