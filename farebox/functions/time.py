@@ -26,12 +26,11 @@ def _col(c: str | Column) -> Column:
 
 def transit_time_parts(text: str | Column) -> Column:
     """The seven captured parts of a transit time as ``array<string>``
-    (month, day, year, hour, minute, second, marker), or NULL when the text
-    does not start with a transit time."""
-    c = _col(text)
-    matched = F.regexp_extract(c, TRANSIT_TIME, 0)
-    parts = F.split(F.regexp_replace(matched, TRANSIT_TIME, "$1/$2/$3/$4/$5/$6/$7"), "/", -1)
-    return F.when(matched != "", parts)
+    (month, day, year, hour, minute, second, marker).  Text that does not
+    start with a transit time gives ``[""]`` (NULL for NULL text), whose
+    missing parts make :func:`lenient_timestamp` NULL."""
+    matched = F.regexp_extract(_col(text), TRANSIT_TIME, 0)
+    return F.split(F.regexp_replace(matched, TRANSIT_TIME, "$1/$2/$3/$4/$5/$6/$7"), "/", -1)
 
 
 def lenient_timestamp(parts: str, floor_to_hour: bool = False) -> Column:
@@ -46,16 +45,16 @@ def lenient_timestamp(parts: str, floor_to_hour: bool = False) -> Column:
     """
     p = f"`{parts}`"
     hour_of_day = (
-        f"(CASE WHEN CAST(get({p}, 3) AS INT) = 12 THEN 0 ELSE CAST(get({p}, 3) AS INT) END"
+        f"(CASE WHEN TRY_CAST(get({p}, 3) AS INT) = 12 THEN 0 ELSE TRY_CAST(get({p}, 3) AS INT) END"
         f" + CASE WHEN upper(get({p}, 6)) = 'PM' THEN 12 ELSE 0 END)"
     )
-    minute, second = f"CAST(get({p}, 4) AS INT)", f"CAST(get({p}, 5) AS INT)"
+    minute, second = f"TRY_CAST(get({p}, 4) AS INT)", f"TRY_CAST(get({p}, 5) AS INT)"
     if floor_to_hour:
-        clock = f"make_dt_interval(CAST(get({p}, 1) AS INT) - 1, {hour_of_day} + ({minute} * 60 + {second}) div 3600, 0, 0)"
+        clock = f"make_dt_interval(TRY_CAST(get({p}, 1) AS INT) - 1, {hour_of_day} + ({minute} * 60 + {second}) div 3600, 0, 0)"
     else:
-        clock = f"make_dt_interval(CAST(get({p}, 1) AS INT) - 1, {hour_of_day}, {minute}, {second})"
-    start = f"try_make_timestamp_ntz(CAST(get({p}, 2) AS INT), 1, 1, 0, 0, 0)"
-    months = f"make_ym_interval(0, CAST(get({p}, 0) AS INT) - 1)"
+        clock = f"make_dt_interval(TRY_CAST(get({p}, 1) AS INT) - 1, {hour_of_day}, {minute}, {second})"
+    start = f"try_make_timestamp_ntz(TRY_CAST(get({p}, 2) AS INT), 1, 1, 0, 0, 0)"
+    months = f"make_ym_interval(0, TRY_CAST(get({p}, 0) AS INT) - 1)"
     return F.expr(f"{start} + {months} + {clock}")
 
 

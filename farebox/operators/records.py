@@ -183,7 +183,9 @@ def deduplicate(cleaned: DataFrame) -> DataFrame:
 def parse_timestamps(df: DataFrame, col: str, out: str = "parsed") -> DataFrame:
     """Add the lenient parse of the transit time text in ``col`` (NULL when
     it does not parse)."""
-    return df.withColumn(out, time.lenient_timestamp(time.transit_time_parts(col)))
+    parts = f"_{out}_parts"
+    with_parts = df.withColumn(parts, time.transit_time_parts(col))
+    return with_parts.withColumn(out, time.lenient_timestamp(parts)).drop(parts)
 
 
 def truncate_to_hour(df: DataFrame, col: str, out: str | None = None) -> DataFrame:

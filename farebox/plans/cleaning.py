@@ -188,8 +188,8 @@ def timestamp_rollover_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     over, with the outcome the line got."""
     df = _classified_rows(spark, data_dir).where(F.col("parsed").isNotNull())
     parts = F.col("time_parts")
-    month, day, year = (F.get(parts, i).cast("int") for i in range(3))
-    hour, minute, second = (F.get(parts, i).cast("int") for i in range(3, 6))
+    month, day, year = (F.get(parts, i).try_cast("int") for i in range(3))
+    hour, minute, second = (F.get(parts, i).try_cast("int") for i in range(3, 6))
     in_range_month = month.between(1, 12)
     first_of_month = F.try_make_timestamp_ntz(year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0)).cast("date")
     month_days = F.dayofmonth(F.last_day(first_of_month))

@@ -175,3 +175,23 @@ def test_rule_filters_in_order_keep_exactly_the_valid_lines(spark):
     valid = {r.case_id for r in classified.where(F.col("outcome") == "VALID_RECORDS").collect()}
     assert {r.case_id for r in kept.collect()} == valid
     assert valid == {cid for cid, _, want in CASES if want[:4] == "2024"}
+
+
+def test_column_operators(spark):
+    import datetime as dt
+
+    df = spark.createDataFrame(
+        [("1/5/2024 3:07:09 pm", " 5", "+005", "x,y"), ("02/30/2024 01:00:00 AM", "NULL", "2147483648", ""), ("junk", "", "7", "z")],
+        "t string, a string, r string, f string",
+    )
+    out = records.parse_timestamps(df, "t")
+    out = records.truncate_to_hour(out, "parsed", out="hour")
+    out = records.flag_missing(out, ["a", "f"])
+    out = records.parse_integers(out, ["r"])
+    rows = out.orderBy("t").collect()
+    assert [r.parsed for r in rows] == [dt.datetime(2024, 3, 1, 1, 0), dt.datetime(2024, 1, 5, 15, 7, 9), None]
+    assert [r.hour for r in rows] == [dt.datetime(2024, 3, 1, 1, 0), dt.datetime(2024, 1, 5, 15, 0), None]
+    assert [(r.a_missing, r.f_missing) for r in rows] == [(True, True), (False, False), (True, False)]
+    assert [r.r for r in rows] == [None, 5, 7]
+    lines = records.format_lines(out.orderBy("t"), ["hour", "r", "f"]).collect()
+    assert [r.line for r in lines] == ["2024-03-01 01:00:00,", "2024-01-05 15:00:00,5,x,y", "7,z"]
