@@ -266,3 +266,16 @@ def arrival_lag_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("lag").alias("max_lag_hours"),
         F.coalesce(F.sum(F.when(F.col("lag") - F.col("min_lag") > 168, F.col("rows"))), F.lit(0)).alias("late_rows"),
     )
+
+
+def cleaned_reading_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which raw lines produced each cleaned reading: one row per reading
+    and line id (with its file), so a reading can be traced to its raw lines
+    and a bad delivery withdrawn.  Rows rather than lists, so a reading
+    carried by very many lines is never gathered into one group."""
+    valid = classified_landing(spark, data_dir, keep=["line_id", "source_file"]).where(
+        F.col("outcome") == VALID_RECORDS
+    )
+    return valid.select(*records.CLEANED_COLUMNS, "line_id", "source_file").dropDuplicates(
+        [*records.CLEANED_COLUMNS, "line_id"]
+    )
