@@ -92,10 +92,12 @@ def cleaned_readings(spark: SparkSession, data_dir: str, year: int | None = 2024
 
 
 def _once_per_id(df: DataFrame) -> DataFrame:
-    # Rows sharing a line_id are exact copies, so any one of them stands for
-    # the line.  Views de-duplicate after the narrow parse, so the shuffle
-    # carries the id and a few values, not the raw line.
-    return df.dropDuplicates(["line_id"])
+    # Rows sharing a line_id are exact copies, so their derived values are
+    # equal too and a distinct over the view's columns keeps one row per id
+    # (as a hash aggregate, with partial de-duplication before the shuffle).
+    # Views de-duplicate after the narrow parse, so the shuffle carries the
+    # id and a few values, not the raw line.
+    return df.distinct()
 
 
 def clean_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,6 +278,5 @@ def cleaned_reading_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = classified_landing(spark, data_dir, keep=["line_id", "source_file"]).where(
         F.col("outcome") == VALID_RECORDS
     )
-    return valid.select(*records.CLEANED_COLUMNS, "line_id", "source_file").dropDuplicates(
-        [*records.CLEANED_COLUMNS, "line_id"]
-    )
+    # A line id fixes its file, so distinct rows are distinct (reading, id) pairs.
+    return valid.select(*records.CLEANED_COLUMNS, "line_id", "source_file").distinct()

@@ -48,3 +48,15 @@ def test_partial_aggregation_before_each_shuffle(spark, sf001):
     text = df._jdf.queryExecution().sparkPlan().toString()
     assert "partial_sum" in text
     assert text.count("HashAggregate") >= 4
+
+
+def test_per_line_views_shuffle_ids_not_raw_lines(spark, sf001):
+    df = cleaning.classify_records(spark, sf001)
+    plan = df._jdf.queryExecution().executedPlan()
+    text = plan.toString()
+    assert "hashpartitioning(line_id" in text
+    # The only operators that still see the raw line are the scan, the
+    # header filter, the spread and the parse below the barrier.
+    agg_keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", text)
+    assert agg_keys and all("line#" not in keys for keys in agg_keys)
+    assert "SortAggregate" not in text
