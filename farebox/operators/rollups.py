@@ -72,23 +72,31 @@ def peak_hour_of_day(cleaned: DataFrame) -> DataFrame:
     """Each station's hour of day with the largest sum; the smallest hour wins
     a tie."""
     per = cleaned.groupBy("station_complex_id", F.hour("timestamp").alias("hod")).agg(_total().alias("t"))
-    best = F.min(F.struct((-F.col("t")).alias("neg"), F.col("hod").alias("hod")))
-    out = per.groupBy("station_complex_id").agg(best.alias("b"), F.sum("t").alias("station_total"))
+    out = per.groupBy("station_complex_id").agg(_peak_key("t", "hod").alias("k"), F.sum("t").alias("station_total"))
     return out.select(
         "station_complex_id",
-        F.col("b.hod").alias("peak_hour"),
-        (-F.col("b.neg")).alias("peak_total"),
+        (23 - F.col("k") % 24).cast("int").alias("peak_hour"),
+        F.floor(F.col("k") / 24).cast("bigint").alias("peak_total"),
         "station_total",
     )
 
 
+def _peak_key(total: str, hour: str) -> F.Column:
+    """max of ``total * 24 + (23 - hour)``: the largest total, and on a tie
+    the smallest hour, in one 64-bit key that a hash aggregate can hold.
+    Totals are positive and far below 2^63 / 24."""
+    return F.max(F.col(total) * 24 + (23 - F.col(hour)))
+
+
 def network_peak_by_day(system: DataFrame) -> DataFrame:
     """Per date the hour with the largest network total, earliest on a tie."""
-    best = F.min(F.struct((-F.col("total_ridership")).alias("neg"), F.col("timestamp").alias("ts")))
-    per = system.groupBy(time.service_date("timestamp").alias("service_date")).agg(
-        best.alias("b"), F.sum("total_ridership").alias("day_total")
+    hourly = system.select("total_ridership", time.service_date("timestamp").alias("service_date"), F.hour("timestamp").alias("hod"))
+    per = hourly.groupBy("service_date").agg(
+        _peak_key("total_ridership", "hod").alias("k"), F.sum("total_ridership").alias("day_total")
     )
-    return per.select("service_date", F.col("b.ts").alias("peak_hour"), (-F.col("b.neg")).alias("peak_total"), "day_total")
+    hour = (23 - F.col("k") % 24).cast("int")
+    peak = F.col("service_date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour, F.lit(0), F.lit(0))
+    return per.select("service_date", peak.alias("peak_hour"), F.floor(F.col("k") / 24).cast("bigint").alias("peak_total"), "day_total")
 
 
 def month_station_totals(cleaned: DataFrame) -> DataFrame:
