@@ -15,7 +15,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     the larger neighbours, then the smaller ones, until every group is a star
     around its root.  All steps are joins and sums over the edges, and each
     pass is checkpointed, so a lost executor costs at most one pass."""
-    now = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    now = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint(eager=True)
     before = None
     while True:
         both = now.union(now.select(F.col("v").alias("u"), F.col("u").alias("v")))

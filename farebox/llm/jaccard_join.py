@@ -113,22 +113,24 @@ def _common_windows(docs: DataFrame, size: int, sample: int, least: int = 4) ->
 
 
 def _describe(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
-    """``(id, n_windows, class_key, keys)``: set size, digest of the set and
-    packed bucket keys."""
+    """``(id, n_windows, class_key, keys, point)``: set size, digest of the
+    set, packed bucket keys and packed group counts."""
     load = _group_load(percent)
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, keys = [], [], []
+            sizes, digests, keys, points = [], [], [], []
             for text in W.byte_arrays(batch.column(1)):
                 windows = window_set(text, size)
                 sizes.append(len(windows))
                 digests.append(hashlib.blake2b(windows.tobytes(), digest_size=16).digest() if len(windows) else None)
                 keys.append(bucket_keys(windows, percent, load, shared.value).tobytes())
-            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.binary())], ["id", "n_windows", "class_key", "keys"])
+                points.append(point(windows).tobytes())
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), *(pa.array(c, pa.binary()) for c in (digests, keys, points))]
+            yield pa.record_batch(columns, ["id", "n_windows", "class_key", "keys", "point"])
 
-    return docs.select("id", "text").mapInArrow(rows, "id long, n_windows long, class_key binary, keys binary")
+    return docs.select("id", "text").mapInArrow(rows, "id long, n_windows long, class_key binary, keys binary, point binary")
 
 
 def _bucket_rows(classes: DataFrame) -> DataFrame:
@@ -142,22 +144,24 @@ def _bucket_rows(classes: DataFrame) -> DataFrame:
     return classes.select("id", "keys").mapInArrow(rows, "bucket long, id long")
 
 
-def _window_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """Packed window sets and points of the wanted documents.  The filter may
-    let a few more through; joins on the id leave them out."""
-    keep = IdFilter(wanted)
+def _window_sets(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """Packed window sets of the documents in the pairs.  The filter may let a
+    few more through; joins on the id leave them out."""
+    keep = IdFilter(pairs.select("a").union(pairs.select("b")))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(keep.passes(batch.column(2).to_numpy())))
             sets = [window_set(text, size) for text in W.byte_arrays(batch.column(1))]
-            yield pa.record_batch([batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([point(s).tobytes() for s in sets], pa.binary())], ["id", "windows", "point"])
+            yield pa.record_batch([batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "windows"])
 
-    return docs.select("id", "text", keep.column("id").alias("slot")).mapInArrow(rows, "id long, windows binary, point binary")
+    return docs.select("id", "text", keep.column("id").alias("slot")).mapInArrow(rows, "id long, windows binary")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` that link, by their complete sets."""
+    pairs = pairs.checkpoint(eager=True)
+    sets = _window_sets(docs, pairs, size).checkpoint(eager=True)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,20 +245,18 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = _describe(docs, size, percent, _common_windows(docs, size, sample)).checkpoint(eager=True)
     known = described.where("class_key is not null").groupBy("class_key").agg(F.min("id").alias("first"))
-    classes = described.where("length(keys) > 0").join(known, "class_key").where("id = first").select("id", "keys").dropDuplicates(["id"])
+    classes = described.where("length(keys) > 0").join(known, "class_key").where("id = first").select("id", "keys", "point")
 
     rows = _bucket_rows(classes)
     shared = rows.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader <> last").select("bucket", "leader")
     buckets = rows.join(shared, "bucket").checkpoint(eager=True)
-    sets = _window_sets(docs, buckets.select("id").distinct(), size).dropDuplicates(["id"]).checkpoint(eager=True)
 
-    points = sets.select("id", "point")
+    points = classes.select("id", "point")
     led = buckets.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    links = _verified(_possible(led, points, percent), sets, percent).checkpoint(eager=True)
-    roots = connected_groups(links)
-    more = _verified(_apart(buckets.select("bucket", "id"), points, roots, percent), sets, percent)
-    links = links.union(more).checkpoint(eager=True)
+    links = _verified(_possible(led, points, percent), docs, size, percent).checkpoint(eager=True)
     roots = connected_groups(links)
+    more = _verified(_apart(buckets.select("bucket", "id"), points, roots, percent), docs, size, percent)
+    roots = connected_groups(links.union(more))
 
     groups = known.join(roots, F.col("first") == F.col("node"), "left").select("class_key", F.coalesce("root", "first").alias("component_id"))
     return described.join(groups, "class_key", "left").select(F.col("id").alias(id_col), F.col("n_windows").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
