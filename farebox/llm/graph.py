@@ -36,10 +36,11 @@ class IdFilter:
     few others.  Its size never depends on the data; with very many ids it
     only filters less."""
 
-    def __init__(self, ids: DataFrame, bits: int = 22):
-        """``ids`` has one 64-bit column."""
-        name = ids.columns[0]
-        slot = F.shiftrightunsigned(F.xxhash64(F.col(name)), 64 - bits)
+    def __init__(self, ids: DataFrame, bits: int = 22, hashes: bool = False):
+        """``ids`` has one 64-bit column.  With ``hashes`` its values are hashes
+        already, and ``passes_hashes`` tests such values."""
+        name = F.col(ids.columns[0])
+        slot = F.shiftrightunsigned(name if hashes else F.xxhash64(name), 64 - bits)
         words = (
             ids.select(F.shiftright(slot, 6).alias("w"), (slot % 64).cast("int").alias("b"))
             .groupBy("w")
@@ -57,3 +58,6 @@ class IdFilter:
 
     def passes(self, slots: np.ndarray) -> np.ndarray:
         return self._shared.value[slots].astype(bool)
+
+    def passes_hashes(self, hashes: np.ndarray) -> np.ndarray:
+        return self.passes(hashes >> np.uint64(64 - self._bits))
