@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +34,44 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     return now.select(F.col("u").alias("node"), F.col("v").alias("root")).union(now.select("v", "v").distinct())
 
 
+def pairs_apart(buckets: DataFrame, features: DataFrame, roots: DataFrame, kind: str, close: Callable[[np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
+    """Candidate pairs ``(a, b)`` from buckets whose members aren't all
+    connected yet.
+
+    ``buckets`` is ``(bucket, id)``, ``features`` is ``(id, feature)`` with
+    packed numbers of the numpy type ``kind``, and ``roots`` is the result of
+    ``connected_groups`` so far.  ``close`` gets the features of one bucket, a
+    row each, with the roots, and yields index pairs of different groups."""
+    grouped = buckets.join(roots, F.col("id") == F.col("node"), "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
+    open_ = grouped.groupBy("bucket").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 <> r1").select("bucket")
+    rows = grouped.join(open_, "bucket").join(features.toDF("id", "feature"), "id").select("bucket", "id", "root", "feature")
+
+    def of(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        ids, roots = table.column("id").to_numpy(), table.column("root").to_numpy()
+        values = np.frombuffer(b"".join(table.column("feature").to_pylist()), dtype=kind).reshape(len(ids), -1)
+        cuts = np.flatnonzero(np.diff(table.column("bucket").to_numpy())) + 1
+        for s, e in zip([0, *cuts], [*cuts, len(ids)], strict=True):
+            for x, y in close(values[s:e], roots[s:e]):
+                a, b = ids[s:e][x], ids[s:e][y]
+                yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            at = batch.column(0).to_numpy()
+            last = int(np.searchsorted(at, at[-1]))  # the last bucket may go on in the next batch
+            if last or held and held[-1].column(0)[-1].as_py() != at[0]:
+                yield from of(pa.Table.from_batches([*held, batch.slice(0, last)]))
+                held = []
+            held.append(batch.slice(last))
+        if held:
+            yield from of(pa.Table.from_batches(held))
+
+    return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(pairs, "a long, b long").distinct()
+
+
 class IdFilter:
     """A bitmap of fixed size that lets through every id it was built from and
     few others.  Its size never depends on the data; with very many ids it

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import words as W
-from farebox.llm.graph import IdFilter, connected_groups
+from farebox.llm.graph import IdFilter, connected_groups, pairs_apart
 
 POINT_GROUPS = 32
 LEAF = 64
@@ -199,39 +199,6 @@ def close_pairs(points: np.ndarray, groups: np.ndarray, percent: int) -> Iterato
                 yield order[x + s], order[y + starts[j]]
 
 
-def _apart(buckets: DataFrame, points: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs from buckets whose members aren't all connected yet."""
-    grouped = buckets.join(roots, F.col("id") == F.col("node"), "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
-    open_ = grouped.groupBy("bucket").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 <> r1").select("bucket")
-    rows = grouped.join(open_, "bucket").join(points, "id").select("bucket", "id", "root", "point")
-    rows = rows.repartition("bucket").sortWithinPartitions("bucket")
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def of(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            ids, roots = table.column("id").to_numpy(), table.column("root").to_numpy()
-            points = np.stack([np.frombuffer(p, dtype=np.uint32) for p in table.column("point").to_pylist()])
-            cuts = np.flatnonzero(np.diff(table.column("bucket").to_numpy())) + 1
-            for s, e in zip([0, *cuts], [*cuts, len(ids)], strict=True):
-                for x, y in close_pairs(points[s:e], roots[s:e], percent):
-                    a, b = ids[s:e][x], ids[s:e][y]
-                    yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            at = batch.column(0).to_numpy()
-            last = int(np.searchsorted(at, at[-1]))  # the last bucket may go on in the next batch
-            if last or held and held[-1].column(0)[-1].as_py() != at[0]:
-                yield from of(pa.Table.from_batches([*held, batch.slice(0, last)]))
-                held = []
-            held.append(batch.slice(last))
-        if held:
-            yield from of(pa.Table.from_batches(held))
-
-    return rows.mapInArrow(pairs, "a long, b long").distinct()
-
-
 def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 3, percent: int = 90, sample: int = 1000) -> DataFrame:
     """One row per document: ``(id_col, n_shingles, component_id)``.
 
@@ -255,7 +222,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     led = buckets.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     links = _verified(_possible(led, points, percent), docs, size, percent).checkpoint(eager=True)
     roots = connected_groups(links)
-    more = _verified(_apart(buckets.select("bucket", "id"), points, roots, percent), docs, size, percent)
+    more = _verified(pairs_apart(buckets.select("bucket", "id"), points, roots, "uint32", lambda p, g: close_pairs(p, g, percent)), docs, size, percent)
     roots = connected_groups(links.union(more))
 
     groups = known.join(roots, F.col("first") == F.col("node"), "left").select("class_key", F.coalesce("root", "first").alias("component_id"))
