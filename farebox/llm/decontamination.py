@@ -59,10 +59,7 @@ def template(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     if not len(starts):
         return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint64)
-    lower = W.LOWER[text]
-    # The accented capitals of Latin-1 are two bytes long and differ from small letters in one bit.
-    lower[1:][(text[:-1] == 0xC3) & (text[1:] >= 0x80) & (text[1:] <= 0x9E) & (text[1:] != 0x97)] += 0x20
-    plain = W.span_hashes(W.prefix_hashes(lower), starts, ends)
+    plain = W.span_hashes(W.prefix_hashes(W.lower(text)), starts, ends)
     digits = np.concatenate([[0], np.cumsum(core & ~digit & ~_POINT[text])])
     out = plain.copy()
     number = (digits[ends] == digits[starts]) & digit[starts]

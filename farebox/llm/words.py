@@ -17,6 +17,15 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
+
+def lower(text: np.ndarray) -> np.ndarray:
+    """The text with A-Z and the accented capitals of Latin-1 in lower case."""
+    out = LOWER[text]
+    # Those capitals have two bytes and differ from the small letters in one bit.
+    out[1:][(text[:-1] == 0xC3) & (text[1:] >= 0x80) & (text[1:] <= 0x9E) & (text[1:] != 0x97)] += 0x20
+    return out
+
+
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
