@@ -112,36 +112,65 @@ def _common_windows(docs: DataFrame, size: int, sample: int, least: int = 4) ->
     return np.sort(rows.column(0).to_numpy().view(np.uint64))
 
 
-def _describe(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
-    """``(id, n_windows, class_key, keys, point)``: set size, digest of the
-    set, packed bucket keys and packed group counts."""
-    load = _group_load(percent)
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+def _describe(docs: DataFrame, size: int) -> DataFrame:
+    """``(id, n_windows, class_key, point)``: set size, digest of the set and
+    packed group counts."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, keys, points = [], [], [], []
+            sizes, digests, points = [], [], []
             for text in W.byte_arrays(batch.column(1)):
                 windows = window_set(text, size)
                 sizes.append(len(windows))
                 digests.append(hashlib.blake2b(windows.tobytes(), digest_size=16).digest() if len(windows) else None)
-                keys.append(bucket_keys(windows, percent, load, shared.value).tobytes())
                 points.append(point(windows).tobytes())
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), *(pa.array(c, pa.binary()) for c in (digests, keys, points))]
-            yield pa.record_batch(columns, ["id", "n_windows", "class_key", "keys", "point"])
+            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(points, pa.binary())], ["id", "n_windows", "class_key", "point"])
 
-    return docs.select("id", "text").mapInArrow(rows, "id long, n_windows long, class_key binary, keys binary, point binary")
+    return docs.select("id", "text").mapInArrow(rows, "id long, n_windows long, class_key binary, point binary")
 
 
-def _bucket_rows(classes: DataFrame) -> DataFrame:
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = [np.frombuffer(k, dtype=np.int64) for k in batch.column(1).to_pylist()]
-            if keys:
-                ids = np.repeat(batch.column(0).to_numpy(), [len(k) for k in keys])
-                yield pa.record_batch([pa.array(np.concatenate(keys)), pa.array(ids)], ["bucket", "id"])
+def _shared_buckets(docs: DataFrame, first: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
+    """``(bucket, leader, id)`` for buckets with several members; the leader
+    has the smallest id.
 
-    return classes.select("id", "keys").mapInArrow(rows, "bucket long, id long")
+    ``first`` has the ids that stand for a class.  The filter on them leaves
+    out most other copies before the shuffle, and the join the rest.  Members
+    are read in order, so a bucket of any size passes without being held."""
+    load = _group_load(percent)
+    shared = docs.sparkSession.sparkContext.broadcast(common)
+    keep = IdFilter(first)
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(keep.passes(batch.column(2).to_numpy())))
+            found = [bucket_keys(window_set(text, size), percent, load, shared.value) for text in W.byte_arrays(batch.column(1))]
+            if found:
+                ids = np.repeat(batch.column(0).to_numpy(), [len(k) for k in found])
+                yield pa.record_batch([pa.array(np.concatenate(found).view(np.int64)), pa.array(ids)], ["bucket", "id"])
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = np.zeros((0, 2), dtype=np.int64)  # bucket and leader of the last row, if any
+        single = False
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            bucket, ids = (np.concatenate([last[:, i], batch.column(i).to_numpy()]) for i in (0, 1))
+            new = np.concatenate([[True], bucket[1:] != bucket[:-1]])
+            starts = np.flatnonzero(new)
+            leaders = ids[starts][np.cumsum(new) - 1]
+            alone = new & np.append(new[1:], False)  # whether the last row is alone shows in the next batch
+            rows = np.flatnonzero(~alone)
+            if len(last) and not single:
+                rows = rows[rows > 0]  # given out before
+            single = bool(new[-1])
+            if single:
+                rows = rows[rows < len(bucket) - 1]
+            last = np.array([[bucket[-1], leaders[-1]]])
+            yield pa.record_batch([pa.array(bucket[rows]), pa.array(leaders[rows]), pa.array(ids[rows])], ["bucket", "leader", "id"])
+
+    rows = docs.select("id", "text", keep.column("id").alias("slot")).mapInArrow(keys, "bucket long, id long")
+    rows = rows.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(runs, "bucket long, leader long, id long")
+    return rows.join(first.toDF("id"), "id", "left_semi").select("bucket", "leader", "id")
 
 
 def _window_sets(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
@@ -210,15 +239,12 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     returned as often as given.  Other columns are ignored.  ``sample`` bounds
     the documents that are looked at for common windows."""
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    described = _describe(docs, size, percent, _common_windows(docs, size, sample)).checkpoint(eager=True)
+    described = _describe(docs, size).checkpoint(eager=True)
     known = described.where("class_key is not null").groupBy("class_key").agg(F.min("id").alias("first"))
-    classes = described.where("length(keys) > 0").join(known, "class_key").where("id = first").select("id", "keys", "point")
-
-    rows = _bucket_rows(classes)
-    shared = rows.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader <> last").select("bucket", "leader")
-    buckets = rows.join(shared, "bucket").checkpoint(eager=True)
+    first = known.select("first").checkpoint(eager=True)
+    buckets = _shared_buckets(docs, first, size, percent, _common_windows(docs, size, sample)).checkpoint(eager=True)
 
-    points = classes.select("id", "point")
+    points = described.join(first, F.col("id") == F.col("first"), "left_semi").select("id", "point")
     led = buckets.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     links = _verified(_possible(led, points, percent), docs, size, percent).checkpoint(eager=True)
     roots = connected_groups(links)
