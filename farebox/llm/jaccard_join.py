@@ -35,6 +35,7 @@ from farebox.llm.graph import IdFilter, connected_groups, pairs_apart
 
 POINT_GROUPS = 32
 LEAF = 64
+BLOCK = 1000
 
 
 def window_set(text: np.ndarray | None, size: int) -> np.ndarray:
@@ -188,23 +189,57 @@ def _window_sets(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that link, by their complete sets."""
-    pairs = pairs.checkpoint(eager=True)
-    sets = _window_sets(docs, pairs, size).checkpoint(eager=True)
+    """Links ``(a, b)`` among the pairs, by their complete sets; enough of
+    them to connect all that link.
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Pairs of one family of documents meet under one key, the smallest partner
+    of their first document, so each set travels once or twice instead of once
+    a pair.  Large families are cut into blocks of about ``BLOCK`` documents,
+    and every two blocks with a pair have a key of their own."""
+    pairs = pairs.checkpoint(eager=True)
+    sets = _window_sets(docs, pairs, size)
+    least = pairs.union(pairs.select("b", "a")).groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("family"))
+    keyed = pairs.join(least, "a")
+    members = keyed.select("family", "a").union(keyed.select("family", "b")).distinct()
+    blocks = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    keyed = keyed.join(blocks, "family")
+    keyed = keyed.select(F.xxhash64("family", *[F.pmod(F.xxhash64(c), F.col("blocks")) for c in "ab"]).alias("key"), "a", "b").checkpoint(eager=True)
+    wanted = keyed.select("key", F.col("a").alias("id")).union(keyed.select("key", "b")).distinct()
+    rows = wanted.join(sets, "id").select("key", F.col("id").alias("a"), F.lit(None).cast("long").alias("b"), "windows")
+    rows = rows.union(keyed.select("key", "a", "b", F.lit(None).cast("binary")))
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, found, group = None, {}, {}
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
-                both = np.sort(np.concatenate([x, y]))
-                same = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * same >= percent * (len(both) - same))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-    left = sets.select(F.col("id").alias("a"), F.col("windows").alias("x"))
-    right = sets.select(F.col("id").alias("b"), F.col("windows").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(rows, "a long, b long")
+            links: list[tuple[int, int]] = []
+            for i, (key, a, b) in enumerate(zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True)):
+                if key != now:
+                    now, found, group = key, {}, {}
+                if b is None:  # the sets of a key come before its pairs
+                    found[a] = np.frombuffer(batch.column(3)[i].as_py(), dtype=np.uint64)
+                    group[a] = a
+                    continue
+                x, y = _top(group, a), _top(group, b)
+                if x != y and _links(found[a], found[b], percent):
+                    group[max(x, y)] = min(x, y)
+                    links.append((a, b))
+            yield pa.record_batch([pa.array([p[k] for p in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return rows.repartition("key").sortWithinPartitions("key", F.col("b").asc_nulls_first()).mapInArrow(check, "a long, b long")
+
+
+def _top(group: dict[int, int], member: int) -> int:
+    while group[member] != member:
+        group[member] = member = group[group[member]]
+    return member
+
+
+def _links(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    both = np.sort(np.concatenate([x, y]), kind="stable")
+    same = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * same >= percent * (len(both) - same)
 
 
 def close_pairs(points: np.ndarray, groups: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
