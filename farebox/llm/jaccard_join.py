@@ -174,18 +174,25 @@ def _shared_buckets(docs: DataFrame, first: DataFrame, size: int, percent: int,
     return rows.join(first.toDF("id"), "id", "left_semi").select("bucket", "leader", "id")
 
 
-def _window_sets(docs: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
-    """Packed window sets of the documents in the pairs.  The filter may let a
-    few more through; joins on the id leave them out."""
+def _packed_texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(id, packed)``: compressed texts of the documents in the pairs, which
+    take less room than their window sets.  The filter may let a few more
+    through; joins on the id leave them out."""
     keep = IdFilter(pairs.select("a").union(pairs.select("b")))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(keep.passes(batch.column(2).to_numpy())))
-            sets = [window_set(text, size) for text in W.byte_arrays(batch.column(1))]
-            yield pa.record_batch([batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "windows"])
+            texts = [t.tobytes() if t is not None else b"" for t in W.byte_arrays(batch.column(1))]
+            packed = [len(t).to_bytes(8, "little") + pa.compress(t, "zstd", asbytes=True) for t in texts]
+            yield pa.record_batch([batch.column(0), pa.array(packed, pa.binary())], ["id", "packed"])
 
-    return docs.select("id", "text", keep.column("id").alias("slot")).mapInArrow(rows, "id long, windows binary")
+    return docs.select("id", "text", keep.column("id").alias("slot")).mapInArrow(rows, "id long, packed binary")
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    return np.frombuffer(pa.decompress(packed[8:], size, "zstd", asbytes=True), dtype=np.uint8)
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -193,11 +200,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     them to connect all that link.
 
     Pairs of one family of documents meet under one key, the smallest partner
-    of their first document, so each set travels once or twice instead of once
+    of their first document, so each text travels once or twice instead of once
     a pair.  Large families are cut into blocks of about ``BLOCK`` documents,
     and every two blocks with a pair have a key of their own."""
     pairs = pairs.checkpoint(eager=True)
-    sets = _window_sets(docs, pairs, size)
+    texts = _packed_texts(docs, pairs)
     least = pairs.union(pairs.select("b", "a")).groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("family"))
     keyed = pairs.join(least, "a")
     members = keyed.select("family", "a").union(keyed.select("family", "b")).distinct()
@@ -205,7 +212,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     keyed = keyed.join(blocks, "family")
     keyed = keyed.select(F.xxhash64("family", *[F.pmod(F.xxhash64(c), F.col("blocks")) for c in "ab"]).alias("key"), "a", "b").checkpoint(eager=True)
     wanted = keyed.select("key", F.col("a").alias("id")).union(keyed.select("key", "b")).distinct()
-    rows = wanted.join(sets, "id").select("key", F.col("id").alias("a"), F.lit(None).cast("long").alias("b"), "windows")
+    rows = wanted.join(texts, "id").select("key", F.col("id").alias("a"), F.lit(None).cast("long").alias("b"), "packed")
     rows = rows.union(keyed.select("key", "a", "b", F.lit(None).cast("binary")))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,8 +222,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
             for i, (key, a, b) in enumerate(zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True)):
                 if key != now:
                     now, found, group = key, {}, {}
-                if b is None:  # the sets of a key come before its pairs
-                    found[a] = np.frombuffer(batch.column(3)[i].as_py(), dtype=np.uint64)
+                if b is None:  # the texts of a key come before its pairs
+                    found[a] = window_set(_unpacked(batch.column(3)[i].as_py()), size)
                     group[a] = a
                     continue
                 x, y = _top(group, a), _top(group, b)
