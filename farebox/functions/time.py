@@ -78,7 +78,8 @@ def month_start(ts: str | Column) -> Column:
 
 def ntz_epoch_seconds(ts: str | Column) -> Column:
     """Seconds from 1970-01-01 00:00 to a wall-clock time, reading it as UTC."""
-    return F.timestamp_diff("SECOND", F.expr(_EPOCH_NTZ), _col(ts))
+    c = _col(ts)
+    return F.unix_date(c.cast("date")).cast("bigint") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
 
 
 def instant_epoch_micros(ts: str | Column) -> Column:

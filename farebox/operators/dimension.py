@@ -1,33 +1,22 @@
 """Joins of ridership facts to the station dimension.
 
-The dimension is broadcast only after its row count has been checked against
-a limit; beyond it the join falls back to a shuffle join, where adaptive
-execution splits skewed station keys.  Facts are aggregated to one row per
-station and key before they meet the dimension, so the join sees at most one
-row per (station, key) from each task.
+Spark picks the join by the size in bytes of the dimension: a small one goes to
+every task, a large one is shuffled, and adaptive execution splits skewed
+station keys.  Facts are aggregated to one row per station and key before they
+meet the dimension, so the join sees few rows either way.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
 
-
-def fits_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``dim`` has at most ``limit`` rows (counts at most limit + 1)."""
-    return dim.limit(limit + 1).count() <= limit
-
-
-def join_dimension(facts: DataFrame, dim: DataFrame, on: str, how: str = "left", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def join_dimension(facts: DataFrame, dim: DataFrame, on: str, how: str = "left") -> DataFrame:
     """Join facts to a dimension on exact equality of ``on``.
 
     Left joins keep every fact row exactly once (the dimension key is
     unique); unmatched rows get NULL dimension columns."""
-    side = F.broadcast(dim) if fits_broadcast(dim, limit) else dim
-    return facts.join(side, on=on, how=how)
+    return facts.join(dim, on=on, how=how)
 
 
 def station_attributes(stations: DataFrame) -> DataFrame:

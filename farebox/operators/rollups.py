@@ -250,7 +250,7 @@ def missing_hours(cleaned: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("observed_hours"),
         F.coalesce(F.max("gap"), F.lit(0)).alias("longest_gap_hours"),
     )
-    span = (F.timestamp_diff("HOUR", F.col("a"), F.col("b")) + 1).cast("bigint")
+    span = (F.floor((time.ntz_epoch_seconds("b") - time.ntz_epoch_seconds("a")) / 3600) + 1).cast("bigint")
     return per.select(
         "station_complex_id",
         span.alias("span_hours"),

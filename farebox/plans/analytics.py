@@ -136,15 +136,10 @@ def borough_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridership per hour and district; unmatched or district-less stations
     form one NULL district per hour.
 
-    A broadcast dimension joins the readings inside each task, so they are
-    aggregated once, by hour and district.  A dimension too large to
-    broadcast is joined by a shuffle, so the readings are first reduced to
-    one row per station and hour."""
+    The readings are first reduced to one row per station and hour, so the
+    join to the dimension is small however Spark runs it."""
     boroughs = _stations(spark, data_dir).select("station_complex_id", "borough")
     cleaned = _cleaned(spark, data_dir)
-    if dimension.fits_broadcast(boroughs):
-        joined = cleaned.join(F.broadcast(boroughs), "station_complex_id", "left")
-        return joined.groupBy("timestamp", "borough").agg(F.sum(F.col("ridership").cast("bigint")).alias("total_ridership"))
     hourly = rollups.hourly_station_totals(cleaned)
     joined = hourly.join(boroughs, "station_complex_id", "left")
     return joined.groupBy("timestamp", "borough").agg(F.sum("total_ridership").alias("total_ridership"))

@@ -66,6 +66,8 @@ def run_cleaning_job(
     # The outputs need only the outcome, the five cleaned columns and, for
     # the quarantine, the raw line.
     kept = ["outcome", *records.CLEANED_COLUMNS] + (["line"] if quarantine_path else [])
+    if quarantine_path:  # valid lines aren't needed as text again
+        classified = classified.withColumn("line", F.when(F.col("outcome") != VALID_RECORDS, F.col("line")))
     stored = sinks.stage(classified.select(*kept))
     try:
         cleaned = records.deduplicate(records.project_cleaned(stored))
@@ -119,7 +121,8 @@ def write_cleaned_by_year(cleaned_all_years: DataFrame, path: str) -> None:
     """Write the all-years cleaned table as Parquet laid out by ``year``, so
     a reader of one year scans only that year's folder.  Refuses an
     existing path."""
-    by_year = cleaned_all_years.repartition("year")
+    # A rebalanced year is one file when small and many when large.
+    by_year = cleaned_all_years.hint("rebalance", "year")
     by_year.write.mode("errorifexists").partitionBy("year").parquet(path)
 
 

@@ -51,8 +51,8 @@ def _with_month(df: DataFrame) -> DataFrame:
 
 
 def _by_month(df: DataFrame) -> DataFrame:
-    # One file per touched month and batch instead of one per month and task.
-    return df.repartition("service_month")
+    # Few files per touched month and batch instead of one per month and task.
+    return df.hint("rebalance", "service_month")
 
 
 def _unseen(readings: DataFrame, log: BatchLog, table: str) -> DataFrame:

@@ -27,8 +27,9 @@ def publish_table(spark: SparkSession, totals: DataFrame, location: str, name: s
     version = f"{name}_v{uuid.uuid4().hex[:12]}"
     path = f"{location.rstrip('/')}/{version}"
     rows = totals.withColumn("service_date", time.service_date("timestamp")).select(*PUBLISHED_COLUMNS)
-    rows.repartition("service_date").write.mode("errorifexists").partitionBy("service_date").parquet(path)
-    spark.sql(f"CREATE TABLE `{version}` USING parquet LOCATION '{path}'")
+    rows.hint("rebalance", "service_date").write.mode("errorifexists").partitionBy("service_date").parquet(path)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    spark.sql(f"CREATE TABLE `{version}` ({columns}) USING parquet PARTITIONED BY (service_date) LOCATION '{path}'")
     spark.sql(f"ALTER TABLE `{version}` RECOVER PARTITIONS")
     spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM `{version}`")
     return version

@@ -141,10 +141,15 @@ def start_hourly_windows(
 ) -> StreamingQuery:
     """Totals per hour window, station and payment method, emitted once the
     watermark (latest transit hour seen minus ``lateness``) passes the window."""
-    readings = _valid_readings(stream, year)
+    valid = records.classify_lines(records.drop_headers(stream.select("line", "received_at")), year=None, keep=["received_at"]).where(F.col("outcome") == records.VALID_RECORDS)
     # The watermark needs an instant: the transit hour read as UTC.
-    timed = readings.withColumn("event_time", F.timestamp_seconds(time.ntz_epoch_seconds("timestamp")))
-    deduped = timed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(READING)
+    timed = valid.select(*READING, "received_at", F.timestamp_seconds(time.ntz_epoch_seconds("timestamp")).alias("event_time"))
+    # An hour after its own delivery is a typing error and must not close windows.
+    timed = timed.where(F.col("event_time") <= F.col("received_at")).drop("received_at").withWatermark("event_time", lateness)
+    # Readings of the next year move the watermark too, so the year is chosen after it, and by its own column.
+    first, after = (F.timestamp_seconds(F.unix_date(F.lit(f"{y:04d}-01-01").cast("date")).cast("bigint") * 86400) for y in (year, year + 1))
+    in_year = timed.where((F.col("event_time") >= first) & (F.col("event_time") < after))
+    deduped = in_year.dropDuplicatesWithinWatermark(READING)
     windows = deduped.groupBy(F.window("event_time", "1 hour"), "station_complex_id", "payment_method").agg(
         F.sum(F.col("ridership").cast("bigint")).alias("total_ridership")
     )
@@ -163,6 +168,6 @@ def start_hourly_windows(
 def read_hourly_windows(spark: SparkSession, output_dir: str) -> DataFrame:
     """Emitted windows with the hour back as a wall-clock ``timestamp_ntz``."""
     df = spark.read.parquet(output_dir)
-    hour = F.timestamp_diff("SECOND", F.lit(0).cast("timestamp"), F.col("window_start"))
+    hour = F.unix_seconds("window_start")
     wall = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), hour.cast("decimal(18,6)"))
     return df.select(wall.alias("timestamp"), "station_complex_id", "payment_method", "total_ridership")

@@ -99,7 +99,15 @@ def test_rollup_levels_with_unmatched_stations(spark, cleaned):
     assert null_borough == 17 + 17 + 3 + 4
 
 
-def test_broadcast_only_below_the_row_limit(spark):
-    small = spark.range(5)
-    assert dimension.fits_broadcast(small, limit=5)
-    assert not dimension.fits_broadcast(small, limit=4)
+def test_dimension_join_is_left_to_spark(spark):
+    """Without a size that Spark may broadcast, the join is a shuffle join."""
+    facts, dim = spark.range(5).toDF("k"), spark.range(3).toDF("k")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        joined = dimension.join_dimension(facts, dim, "k")
+        assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 5
+    finally:
+        spark.conf.set(name, before)

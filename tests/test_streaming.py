@@ -21,8 +21,8 @@ DROPS = [
 ]
 
 
-def land(spark, landing_dir, i, lines):
-    received = dt.datetime(2024, 2, 1) + dt.timedelta(days=i)
+def land(spark, landing_dir, i, lines, first_day=dt.datetime(2024, 4, 1)):
+    received = first_day + dt.timedelta(days=i)
     rows = [(i * 100 + n, f"f{i}.csv", n + 1, received, line) for n, line in enumerate(lines)]
     df = spark.createDataFrame(rows, ls.LANDING_SCHEMA).coalesce(1)
     df.write.mode("errorifexists").parquet(f"{landing_dir}/drop={i:04d}")
@@ -69,3 +69,19 @@ def test_windows_are_emitted_after_the_lateness_allowance(spark):
     # reading of the third file arrives too late and is dropped, and the
     # March window is still open when the stream stops.
     assert totals == {(dt.datetime(2024, 1, 5, 15), "1", "tap"): 5}
+
+
+def test_the_next_year_closes_the_windows_of_the_last_days(spark):
+    """Readings of January close the windows of December.  A year later than
+    the delivery closes nothing, so the second December reading still counts."""
+    base = work_dir(spark, "test-stream-year-end")
+    drops = [
+        [reading("12/31/2024 10:00:00 PM", 1, "tap", 5), reading("01/05/2099 03:00:00 PM", 1, "tap", 7)],
+        [reading("12/31/2024 11:00:00 PM", 1, "tap", 6)],
+        [reading("01/05/2025 03:00:00 PM", 1, "tap", 8)],
+    ]
+    for i, lines in enumerate(drops):
+        land(spark, f"{base}/landing", i, lines, dt.datetime(2025, 1, 6))
+        ls.start_hourly_windows(ls.read_landing_stream(spark, f"{base}/landing"), f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    got = {r.timestamp: r.total_ridership for r in ls.read_hourly_windows(spark, f"{base}/out").collect()}
+    assert got == {dt.datetime(2024, 12, 31, 22): 5, dt.datetime(2024, 12, 31, 23): 6}
