@@ -2,7 +2,8 @@
 
     python -m farebox clean     INPUT OUTPUT REPORT [--year 2024] [--quarantine PATH]
     python -m farebox aggregate INPUT OUTPUT
-    python -m farebox run       INPUT OUTPUT_BASE [--year 2024] [--handoff parquet|text]
+    python -m farebox run       INPUT OUTPUT_BASE [--year 2024] [--handoff parquet|text] [--quarantine]
+    python -m farebox all-years INPUT OUTPUT
 
 INPUT is a file, directory or glob of raw export text (``--input-format
 parquet`` reads a landing table with a ``line`` column instead).  Every
@@ -40,11 +41,15 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--year", type=int, default=2024)
     r.add_argument("--input-format", choices=["text", "parquet"], default="text")
     r.add_argument("--handoff", choices=["parquet", "text"], default="parquet")
+    r.add_argument("--quarantine", action="store_true", help="also keep rejected lines with their reason")
+    y = sub.add_parser("all-years", help="raw lines to the cleaned table of every year, as Parquet by year")
+    y.add_argument("input")
+    y.add_argument("output")
+    y.add_argument("--input-format", choices=["text", "parquet"], default="text")
     return p
 
 
 def _print_report(counters) -> None:
-    print("=== DATA QUALITY REPORT ===")
     for name, records in counters:
         print(f"{name}: {records}")
 
@@ -66,9 +71,17 @@ def main(argv: list[str] | None = None) -> int:
         _print_report(counters)
     elif args.command == "aggregate":
         aggregation.run_aggregation_job(spark, args.input, args.output, output_format=args.output_format)
+    elif args.command == "all-years":
+        cleaning.run_all_years_job(spark, args.input, args.output, input_format=args.input_format)
     else:
         out = aggregation.run_two_stage_job(
-            spark, args.input, args.output_base, year=args.year, input_format=args.input_format, handoff=args.handoff
+            spark,
+            args.input,
+            args.output_base,
+            year=args.year,
+            input_format=args.input_format,
+            handoff=args.handoff,
+            quarantine=args.quarantine,
         )
         _print_report(out["counters"].items())
         print(f"cleaned: {out['cleaned']}\nstation_hourly: {out['station_hourly']}")

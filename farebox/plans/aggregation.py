@@ -105,10 +105,12 @@ def run_two_stage_job(
     year: int = 2024,
     input_format: str = "text",
     handoff: str = "parquet",
+    quarantine: bool = False,
 ) -> dict:
     """Clean, then aggregate, keeping both results under ``output_base``.
 
-    Writes ``cleaned/``, ``quality_report/`` and ``station_hourly/``.  With
+    Writes ``cleaned/``, ``quality_report/`` and ``station_hourly/``, and with
+    ``quarantine`` the rejected lines to ``rejected/``.  With
     ``handoff='text'`` the cleaned table is written as comma-joined part
     files and the second stage reads those back as text, the classic
     hand-off; with ``parquet`` the types survive the hand-off.  A failing stage
@@ -116,10 +118,17 @@ def run_two_stage_job(
     path must be new."""
     base = output_base.rstrip("/")
     cleaned_path, report_path, totals_path = f"{base}/cleaned", f"{base}/quality_report", f"{base}/station_hourly"
+    rejected_path = f"{base}/rejected" if quarantine else None
     sinks.require_absent(spark, cleaned_path, report_path, totals_path)
-    fmt = "text" if handoff == "text" else "parquet"
     report = cleaning.run_cleaning_job(
-        spark, input_path, cleaned_path, report_path, year=year, input_format=input_format, output_format=fmt
+        spark,
+        input_path,
+        cleaned_path,
+        report_path,
+        year=year,
+        input_format=input_format,
+        output_format="text" if handoff == "text" else "parquet",
+        quarantine_path=rejected_path,
     )
     if handoff == "text":
         run_aggregation_job(spark, f"{cleaned_path}/part-*", totals_path, output_format="text")

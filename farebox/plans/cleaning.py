@@ -126,6 +126,14 @@ def write_cleaned_by_year(cleaned_all_years: DataFrame, path: str) -> None:
     by_year.write.mode("errorifexists").partitionBy("year").parquet(path)
 
 
+def run_all_years_job(spark: SparkSession, input_path: str, output_path: str, input_format: str = "text") -> None:
+    """Read raw export lines and write the valid readings of every year, laid
+    out by year; refuses an existing output path."""
+    sinks.require_absent(spark, output_path)
+    lines = landing.read_lines(spark, input_path) if input_format == "text" else spark.read.parquet(input_path)
+    write_cleaned_by_year(clean(lines.select("line"), year=None).cleaned.withColumn("year", F.year("timestamp")), output_path)
+
+
 def ridership_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight counters of the cleaning job over the landing table."""
     return clean(landing.read_landing(spark, data_dir).select("line")).report

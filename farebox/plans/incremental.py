@@ -34,6 +34,9 @@ READING_SCHEMA = (
 )
 TOTALS_SCHEMA = "timestamp timestamp_ntz, station_complex_id string, payment_method string, total_ridership bigint"
 TEXT_TOTALS_SCHEMA = "timestamp string, station_complex_id string, payment_method string, total_ridership bigint"
+#: Files taken per batch by the full runs: each batch scans its input once, and
+#: the names of one batch pass through Spark's driver.
+INPUTS_PER_BATCH = 1000
 
 
 def _next_inputs(candidates: DataFrame, done: DataFrame | None, key: str, order: list, n: int) -> list:
@@ -122,13 +125,14 @@ def counters_table(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def clean_ridership_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the landing table file by file, stopping after half the files
-    and restarting, and return the final cleaned table."""
+    """Clean the landing table in batches of whole files, stopping after half
+    the files and restarting, and return the final cleaned table."""
     state = work_dir(spark, "clean-incremental")
     lines = landing.read_landing(spark, data_dir)
-    n_files = lines.select("source_file").distinct().count()
-    clean_incrementally(spark, lines, state, max_batches=max(1, n_files // 2))
-    clean_incrementally(spark, lines, state)
+    half = max(1, lines.select("source_file").distinct().count() // 2)
+    size = min(half, INPUTS_PER_BATCH)
+    clean_incrementally(spark, lines, state, files_per_batch=size, max_batches=half // size)
+    clean_incrementally(spark, lines, state, files_per_batch=size)
     return cleaned_table(spark, state)
 
 
@@ -169,9 +173,10 @@ def aggregate_cleaned_lines_incremental(spark: SparkSession, data_dir: str) -> D
     restarting, and return the final totals."""
     state = work_dir(spark, "aggregate-incremental")
     stored = landing.read_stored_cleaned(spark, data_dir)
-    n_parts = stored.select("part_file").distinct().count()
-    aggregate_incrementally(spark, stored, state, max_batches=max(1, n_parts // 2))
-    aggregate_incrementally(spark, stored, state)
+    half = max(1, stored.select("part_file").distinct().count() // 2)
+    size = min(half, INPUTS_PER_BATCH)
+    aggregate_incrementally(spark, stored, state, parts_per_batch=size, max_batches=half // size)
+    aggregate_incrementally(spark, stored, state, parts_per_batch=size)
     return aggregated_totals(spark, state)
 
 

@@ -218,6 +218,26 @@ def test_all_years_table_is_laid_out_by_year(spark, tmp_path):
     assert back.count() == 6
 
 
+def test_command_line_writes_every_year(spark, tmp_path):
+    from farebox.__main__ import main
+
+    line = '01/05/2022 03:00:00 PM,subway,1,"Stop 1 (A,C)",North,tap,Full,4,0,40.7,-73.9,P'
+    out = str(tmp_path / "by_year")
+    assert main(["all-years", _write_raw(tmp_path, [*RAW, line]), out]) == 0
+    years = {r["year"]: r["count"] for r in spark.read.parquet(out).groupBy("year").count().collect()}
+    assert years[2022] == 1 and years[2024] == 6
+
+
+def test_header_status_comes_from_the_first_line(spark):
+    from farebox.plans.landing_audit import BYTE_ORDER_MARK, EXPORT_HEADER, QUOTED_HEADER, header_conformance
+
+    rows = [("a", 1, EXPORT_HEADER), ("a", 1, EXPORT_HEADER), ("a", 2, "x"), ("a", 7, EXPORT_HEADER), ("a", 9, EXPORT_HEADER)]
+    rows += [("b", 2, EXPORT_HEADER), ("b", 1, "x"), ("c", 1, BYTE_ORDER_MARK + EXPORT_HEADER), ("d", 1, QUOTED_HEADER), ("d", 2, "")]
+    report = header_conformance(spark.createDataFrame(rows, "source_file string, line_no long, line string"))
+    assert {tuple(r) for r in report.collect()} == {("a", "OK", 2), ("b", "OTHER", 1), ("c", "BOM", 0), ("d", "QUOTED", 0)}
+    assert "SortAggregate" not in report._jdf.queryExecution().toString()
+
+
 def test_deduplicated_landing_table_is_written_once_per_line_id(spark, sf001, tmp_path):
     from farebox.plans import landing_audit
     from farebox.sources import landing
@@ -236,7 +256,8 @@ def test_command_line_runs_both_stages(spark, tmp_path, capsys):
     from farebox.__main__ import main
 
     src = _write_raw(tmp_path, RAW)
-    assert main(["run", src, str(tmp_path / "cli"), "--handoff", "text"]) == 0
+    assert main(["run", src, str(tmp_path / "cli"), "--handoff", "text", "--quarantine"]) == 0
     printed = capsys.readouterr().out
+    assert sorted(r.line for r in spark.read.parquet(str(tmp_path / "cli" / "rejected")).collect()) == sorted([RAW[8], RAW[9]])
     assert "TOTAL_RECORDS: 9" in printed and "VALID_RECORDS: 7" in printed
     assert sorted(r.value for r in spark.read.text(str(tmp_path / "cli" / "station_hourly")).collect()) == sorted(TOTALS_ORDERED)
