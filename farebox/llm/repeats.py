@@ -159,12 +159,12 @@ def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
     """``(id, start, end)``: byte ranges of repeated strings, which may
     overlap, for documents ``(id, text)``."""
     rows = _segment_rows(docs, length).checkpoint(eager=True)
-    shared = rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("segment").alias("s0"), F.max("segment").alias("s1")).where("n > 1")
-    rows = rows.join(shared.select("anchor", (F.col("s0") != F.col("s1")).alias("mixed")), "anchor")
-    kinds = rows.groupBy("anchor", "segment").agg(F.count(F.lit(1)).alias("copies"), F.max("mixed").alias("mixed"), F.min(F.struct("id", "first", "last")).alias("one")).checkpoint(eager=True)
+    # Copies are merged before anchors are compared, so a passage with very many copies stays one row.
+    kinds = rows.groupBy("anchor", "segment").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "first", "last")).alias("one")).checkpoint(eager=True)
+    mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("anchor")
 
     whole = rows.join(kinds.where("copies > 1").select("anchor", "segment"), ["anchor", "segment"]).select("id", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
-    wanted = kinds.where("mixed").select("one.*", "anchor", (F.col("copies") == 1).alias("alone"))
+    wanted = kinds.join(mixed, "anchor").select("one.*", "anchor", (F.col("copies") == 1).alias("alone"))
     return whole.union(_repeats_in_shards(_cut_texts(docs, wanted, length), length))
 
 
