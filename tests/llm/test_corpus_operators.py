@@ -174,3 +174,36 @@ def test_near_lines(spark, nothing):
     got = {r.doc_id: r.text for r in line_dedup.drop_near_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: rows[0][1], 2: "own words of the second text", 3: None, 4: rows[3][1]}
     assert line_dedup.drop_near_lines(nothing).count() == 0
+
+
+def test_lines_with_changed_words_are_found(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 8))) for _ in range(300)]
+    lines = []
+    for size in (3, 5, 8, 10, 10, 15, 20, 20, 30, 50) * 6:
+        line = rng.choices(words, k=size)
+        lines.append(" ".join(line))
+        for changed in (1, 2):
+            near = list(line)
+            for at in rng.sample(range(size), changed):
+                near[at] = rng.choice(words)
+            lines.append(" ".join(near))
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    letters = [len(line.replace(" ", "")) for line in lines]
+    group = list(range(len(lines)))
+    for b in range(len(lines)):
+        for a in range(b):
+            longest = max(len(lines[a]), len(lines[b]))
+            if 5 * abs(len(lines[a]) - len(lines[b])) <= longest and min(letters[a], letters[b]) >= 10 and group[a] != group[b] and 5 * distance(lines[a], lines[b]) <= longest:
+                group = [group[a] if g == group[b] else g for g in group]
+    first = {g: group.index(g) for g in group}
+    got = line_dedup.drop_near_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.n_removed} == {i for i, g in enumerate(group) if first[g] != i}
