@@ -172,10 +172,16 @@ def test_near_lines(spark, nothing):
     line = "this notice about the use of the site appears on every single page of it"
     rows = [(1, f"first text here\n{line}"), (2, f"{line.upper()}!\nown words of the second text"), (3, None), (4, "short one\nshort one")]
     got = {r.doc_id: r.text for r in line_dedup.drop_near_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {1: rows[0][1], 2: "own words of the second text", 3: None, 4: rows[3][1]}
+    assert got == {1: rows[0][1], 2: "own words of the second text", 3: None, 4: "short one"}
     assert line_dedup.drop_near_lines(nothing).count() == 0
 
 
+def test_short_copies_go_in_every_script(spark):
+    rows = [(1, "All rights reserved\n\n7\n版权所有不得转载本网站的任何内容"), (2, "own\n\n8\nAll rights reserved\n版权所有不得转载本网站的任何内容\n7")]
+    got = {r.doc_id: r.text for r in line_dedup.drop_near_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "own\n\n8"}
+
+
 def test_lines_with_changed_words_are_found(spark):
     rng = random.Random(3)
     words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 8))) for _ in range(300)]
