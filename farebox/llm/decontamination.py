@@ -77,38 +77,72 @@ def template(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return out, plain
 
 
-def template_windows(text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes and positions of the windows with at most half placeholders, and
-    the template and plain words.  A shorter text is one window."""
-    words, plain = template(text)
-    hashes = W.window_hashes(words, size)
-    slots = np.concatenate([[0], np.cumsum(words <= NAME)])
-    width = min(size, len(words))
+def windows(words: np.ndarray, plain: np.ndarray, width: int, literal: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and positions of the windows of ``width`` words: of the plain
+    words if ``literal``, or else those of template words with at most half
+    placeholders."""
+    if not 0 < width <= len(words):
+        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+    hashes = W.window_hashes(plain if literal else words, width)
     at = np.arange(len(hashes))
+    if literal:
+        return W.mix(~hashes), at
+    slots = np.concatenate([[0], np.cumsum(words <= NAME)])
     at = at[2 * (slots[at + width] - slots[at]) <= width]
-    return hashes[at], at, words, plain
+    return hashes[at], at
+
+
+def _rows(owner: int, words: np.ndarray, plain: np.ndarray, width: int, literal: bool, hashes: np.ndarray, at: np.ndarray, total: int) -> pa.RecordBatch:
+    values = [plain[p : p + width][words[p : p + width] <= NAME].view(np.int64) if not literal else [] for p in at]
+    n = len(at)
+    columns = [pa.array([owner] * n, pa.int64()), pa.array(hashes.view(np.int64)), pa.array(at.astype(np.int32)), pa.array(values, pa.list_(pa.int64()))]
+    return pa.record_batch([*columns, pa.array([total] * n, pa.int32()), pa.array([width] * n, pa.int32()), pa.array([literal] * n, pa.bool_())], ["id", "hash", "at", "slots", "windows", "width", "literal"])
 
 
-def _window_rows(texts: DataFrame, size: int, keep: IdFilter | None) -> DataFrame:
-    """``(id, hash, at, windows, slots)`` with the values in the slots of each
-    window; ``windows`` is the number of windows of the text."""
+_ROWS = "id long, hash long, at int, slots array<long>, windows int, width int, literal boolean"
+
+
+def _item_rows(items: DataFrame, size: int, least: int) -> DataFrame:
+    """``(id, hash, at, slots, windows, width, literal)`` for the windows of
+    each item, with the values in their slots; ``windows`` is their number.
+
+    An item with few template windows also has them in its plain words: one of
+    numbers and names only has no others, and a first word in capitals looks
+    like a name when the item is quoted inside a sentence."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for owner, text in zip(batch.column(0).to_pylist(), W.byte_arrays(batch.column(1)), strict=True):
+                words, plain = template(text)
+                width = min(size, len(words))
+                hashes, at = windows(words, plain, width, False)
+                same, place = windows(words, plain, width, True)
+                if len(at):
+                    same, place = same[at], at
+                yield _rows(owner, words, plain, width, False, hashes, at, len(place))
+                if len(at) <= least:
+                    yield _rows(owner, words, plain, width, True, same, place, len(place))
+
+    return items.mapInArrow(rows, _ROWS)
+
+
+def _document_rows(docs: DataFrame, kinds: list[tuple[int, bool]], keep: IdFilter) -> DataFrame:
+    """The same for documents: windows of all widths that items have, as far
+    as an item may have them too."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, text in enumerate(W.byte_arrays(batch.column(1))):
                 if text is None:
                     continue
-                hashes, at, words, plain = template_windows(text, size)
-                total = len(at)
-                if keep is not None:
+                words, plain = template(text)
+                for width, literal in kinds:
+                    hashes, at = windows(words, plain, width, literal)
                     good = keep.passes_hashes(hashes)
-                    hashes, at = hashes[good], at[good]
-                if len(at):
-                    values = [plain[p : p + size][words[p : p + size] <= NAME].view(np.int64) for p in at]
-                    owner = pa.array([batch.column(0)[i].as_py()] * len(at), pa.int64())
-                    yield pa.record_batch([owner, pa.array(hashes.view(np.int64)), pa.array(at.astype(np.int32)), pa.array([total] * len(at), pa.int32()), pa.array(values, pa.list_(pa.int64()))], ["id", "hash", "at", "windows", "slots"])
+                    if good.any():
+                        yield _rows(batch.column(0)[i].as_py(), words, plain, width, literal, hashes[good], at[good], 0)
 
-    return texts.mapInArrow(rows, "id long, hash long, at int, windows int, slots array<long>")
+    return docs.mapInArrow(rows, _ROWS)
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, size: int = 8, least: int = 4, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
@@ -117,14 +151,16 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, size: int = 8, l
     ``item_windows`` and ``same_values`` (false when slots were refilled).
 
     A match needs ``least`` windows of ``size`` words on one alignment, or all
-    of a shorter item's, with consistent slots.  Null texts and ids match
-    nothing; items with less than ``size`` words match only a document that
-    consists of them.  Repeated rows change nothing.  Other columns are
+    that the item has, with consistent slots.  An item with less than ``size``
+    words is one window and matches wherever a document has it.  Null texts and
+    ids match nothing.  Repeated rows change nothing.  Other columns are
     ignored."""
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).where("id is not null and text is not null").distinct()
-    known = _window_rows(items, size, None).toDF("item", "hash", "item_at", "item_windows", "item_slots").checkpoint(eager=True)
-    found = _window_rows(docs, size, IdFilter(known.select("hash"), hashes=True)).drop("windows")
+    known = _item_rows(items, size, least).checkpoint(eager=True)
+    kinds = [tuple(r) for r in known.select("width", "literal").distinct().collect()]  # two for each width at most
+    found = _document_rows(docs, kinds, IdFilter(known.select("hash"), hashes=True)).select("id", "hash", "at", "slots")
+    known = known.select(F.col("id").alias("item"), "hash", F.col("at").alias("item_at"), F.col("windows").alias("item_windows"), F.col("slots").alias("item_slots"))
 
     shift = (F.col("at") - F.col("item_at")).alias("shift")
     run = ["id", "item", "item_windows", "shift"]

@@ -126,6 +126,15 @@ def test_decontamination_sees_through_new_values(spark, nothing):
     assert decontamination.find_benchmark_items(nothing, items).count() == 0
 
 
+def test_short_and_arithmetic_items_are_found(spark):
+    items = [(1, "Why is the sky blue?"), (2, "12 + 7 - 3 * 5 + 9 - 4 + 6 * 2 + 8 - 1"), (3, "What is 7 times 8?"), (4, "Which of these old rivers is the longest?")]
+    around = "Some words stand before it and he asked \"{}\" and then other words follow after it"
+    docs = [*((i, around.format(text)) for i, text in items), (5, around.format("What is 3 times 4?")), (6, around.format("12 + 7 - 3 * 5 + 9 - 4 + 6 * 2 + 8 - 2")), (7, "Why is the sea blue?")]
+    found = decontamination.find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    got = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert {(i, i) for i, _ in items} <= got and not {d for d, _ in got} & {7}
+
+
 def test_piece_model_sums_all_segmentations():
     odds = {"a": 0.1, "b": 0.2, "ab": 0.3, "ba": 0.2, "aba": 0.2}
     model = language_id.PieceModel(list(odds), np.array([[p] for p in odds.values()]))
