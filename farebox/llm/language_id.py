@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from farebox.llm.word_scores import WordScores, by_length, hash_points
 
-LONGEST = 8
 UNKNOWN = 1e-8
 
 
@@ -30,7 +29,7 @@ def read_pieces(path: str) -> list[str]:
     with open(path, "rb") as lines:
         for line in lines:
             piece = base64.b64decode(line.split()[0]).decode("utf-8", "replace").strip().lower()
-            if piece.isalpha() and len(piece) <= LONGEST:
+            if piece.isalpha():
                 pieces.add(piece)
     return sorted(pieces)
 
@@ -44,6 +43,7 @@ class PieceModel:
     """Piece probabilities ``(pieces, languages)`` and sums over segmentations."""
 
     def __init__(self, pieces: list[str], probabilities: np.ndarray):
+        self.sizes = sorted({1, *map(len, pieces)})
         order = np.empty(len(pieces), dtype=np.int64)
         keys = np.empty(len(pieces), dtype=np.uint64)
         for part, points in by_length(pieces):
@@ -59,7 +59,9 @@ class PieceModel:
         found = []
         for end in range(1, points.shape[1] + 1):
             here = []
-            for n in range(1, min(LONGEST, end) + 1):
+            for n in self.sizes:
+                if n > end:
+                    break
                 keys = hash_points(points[:, end - n : end])
                 at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
                 known = self.keys[at] == keys

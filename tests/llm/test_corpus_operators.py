@@ -1,5 +1,6 @@
 """The text operators against brute force, on small rows made up for the tests."""
 
+import base64
 import hashlib
 import random
 import re
@@ -147,6 +148,15 @@ def test_piece_model_sums_all_segmentations():
     assert np.isfinite(model.log_probabilities(["ab" * 5000])).all()
 
 
+def test_long_pieces_count(tmp_path):
+    ranks = tmp_path / "ranks"
+    ranks.write_bytes(b"".join(base64.b64encode(x) + b" %d\n" % i for i, x in enumerate((b"a", b" international", b"7"))))
+    pieces = language_id.read_pieces(str(ranks))
+    assert pieces == ["a", "international"]
+    model = language_id.PieceModel(pieces, np.array([[0.5], [0.25]]))
+    assert model.log_probabilities(["ainternational"])[0, 0] == pytest.approx(np.log(0.125))
+
+
 def test_held_out_languages(spark, sf01, nothing):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     truth = {r[0]: r[1] for r in docs.select("doc_id", "lang").collect()}
