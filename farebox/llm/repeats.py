@@ -44,19 +44,9 @@ def segments(text: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     sums = W.prefix_hashes(text)
     at = np.arange(len(text) - GRAM + 1)
     grams = W.span_hashes(sums, at, at + GRAM)
-    keys = (grams & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
-    # Smallest key of every window, from running minima of blocks that are as long as a window.
-    wide = length - GRAM + 1
-    blocks = np.full(-(-len(keys) // wide) * wide, np.iinfo(np.uint64).max, dtype=np.uint64)
-    blocks[: len(keys)] = keys
-    blocks = blocks.reshape(-1, wide)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    anchor = (np.minimum(behind[:starts], ahead[wide - 1 : wide - 1 + starts]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    last = np.append(np.flatnonzero(anchor[1:] != anchor[:-1]), starts - 1)
-    first = np.append(0, last[:-1] + 1)
+    first, last, anchor = W.anchored(grams, length - GRAM + 1)
     # The offset of the anchor is part of the segment's identity, as equal bytes put it at the same place.
-    return first, last, grams[anchor[last]], W.span_hashes(sums, first, last + length)
+    return first, last, grams[anchor], W.span_hashes(sums, first, last + length)
 
 
 def _segment_rows(docs: DataFrame, length: int) -> DataFrame:
@@ -205,6 +195,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
 
 def drop_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each of ``documents`` without its repeated strings of
-    400 bytes, with a digest of the remaining bytes."""
+    400 bytes, as text and as a digest of the remaining bytes.  ``n_bytes`` is the
+    size before.  In the text a character that was cut in two is U+FFFD."""
     out = remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

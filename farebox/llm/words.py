@@ -54,14 +54,20 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def prefix_hashes(text: np.ndarray) -> np.ndarray:
-    """Running polynomial sums, from which ``span_hashes`` takes any span."""
-    powers, _ = _power_tables(len(text))
-    sums = np.zeros(len(text) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE[text] * powers[: len(text)], out=sums[1:])
+def running_hashes(values: np.ndarray) -> np.ndarray:
+    """Running polynomial sums of 64-bit values, from which ``span_hashes``
+    takes any span."""
+    powers, _ = _power_tables(len(values))
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * powers[: len(values)], out=sums[1:])
     return sums
 
 
+def prefix_hashes(text: np.ndarray) -> np.ndarray:
+    """``running_hashes`` of the bytes of a text."""
+    return running_hashes(_BYTE[text])
+
+
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of the bytes in each ``[start, end)``; equal bytes, equal hash."""
     _, inverse = _power_tables(len(sums))
@@ -93,6 +99,22 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return out if size > 1 else mix(out)
 
 
+def anchored(grams: np.ndarray, wide: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Segments of successive windows of ``wide`` grams whose smallest hash is at
+    the same place: first and last window of each, and that place."""
+    windows = len(grams) - wide + 1
+    keys = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
+    # Running minima of blocks that are as long as a window; two of them make up any window.
+    blocks = np.full(-(-len(keys) // wide) * wide, np.iinfo(np.uint64).max, dtype=np.uint64)
+    blocks[: len(keys)] = keys
+    blocks = blocks.reshape(-1, wide)
+    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
+    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    place = (np.minimum(behind[:windows], ahead[wide - 1 : wide - 1 + windows]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    last = np.append(np.flatnonzero(place[1:] != place[:-1]), windows - 1)
+    return np.append(0, last[:-1] + 1), last, place[last]
+
+
 def byte_arrays(column: pa.Array) -> Iterator[np.ndarray | None]:
     """The UTF-8 bytes of each value of a string column, without copying;
     None for null."""
