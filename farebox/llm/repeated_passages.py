@@ -163,10 +163,11 @@ def earlier_windows(docs: DataFrame, length: int = 50, texts_per_anchor: int = 5
     ``(id, text)`` share with earlier ones.  An anchor with more than
     ``texts_per_anchor`` different texts is split."""
     rows = _segment_rows(docs, length).checkpoint(eager=True)
-    kinds = rows.groupBy("anchor", "segment").agg(F.count(F.lit(1)).alias("copies"), F.max("id").alias("latest"), F.min(F.struct("id", "first", "last")).alias("one")).checkpoint(eager=True)
-    shared = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("texts"), F.min("one.id").alias("a"), F.max("latest").alias("b")).where("a < b")
-    shared = shared.select("anchor", (F.col("texts") > texts_per_anchor).alias("split"))
-    wanted = kinds.join(shared, "anchor").select("one.*", "anchor", "segment", (F.col("copies") == 1).alias("alone"), "split").checkpoint(eager=True)
+    shared = rows.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("anchor")
+    rows = rows.join(shared, "anchor").checkpoint(eager=True)
+    kinds = rows.groupBy("anchor", "segment").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "first", "last")).alias("one"))
+    full = kinds.groupBy("anchor").agg((F.count(F.lit(1)) > texts_per_anchor).alias("split"))
+    wanted = kinds.join(full, "anchor").select("one.*", "anchor", "segment", (F.col("copies") == 1).alias("alone"), "split").checkpoint(eager=True)
 
     cuts = _cut_texts(docs, wanted, length)
     runs = _search_shards(cuts.where("bytes is not null"), length)

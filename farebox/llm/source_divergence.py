@@ -21,6 +21,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -97,12 +98,8 @@ def shared_corrections(sources: np.ndarray, shares: np.ndarray, absent: np.ndarr
             column.append(values.ravel())
     if not out[0]:
         return (np.zeros(0, dtype=np.int64),) * 4
-    a, b, ab, ba = (np.concatenate(c) for c in out)
-    pairs, place = np.unique(np.stack([a, b]), axis=1, return_inverse=True)
-    sums = np.zeros((2, pairs.shape[1]), dtype=np.int64)
-    np.add.at(sums[0], place.ravel(), ab)
-    np.add.at(sums[1], place.ravel(), ba)
-    return pairs[0], pairs[1], sums[0], sums[1]
+    sums = pd.DataFrame(dict(zip(("a", "b", "ab", "ba"), map(np.concatenate, out), strict=True))).groupby(["a", "b"], as_index=False).sum()
+    return tuple(sums[c].to_numpy() for c in sums)
 
 
 def _tree_corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
