@@ -32,7 +32,7 @@ from farebox.llm.repeats import covered
 from farebox.llm.word_index import WordIndex
 
 ANCHOR = 20
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 1_500_000
 _RUN = "anchor long, segment long, start int, end int, earliest long"
 
 
@@ -158,16 +158,16 @@ def _search_windows(cuts: DataFrame) -> DataFrame:
     return windows.join(first, "window").select("anchor", "segment", "start", F.col("start").alias("end"), "earliest")
 
 
-def earlier_windows(docs: DataFrame, length: int = 50, texts_per_anchor: int = 5000) -> DataFrame:
+def earlier_windows(docs: DataFrame, length: int = 50, texts_per_anchor: int = 2000) -> DataFrame:
     """``(id, start, end)``: ranges of words, which may overlap, that documents
     ``(id, text)`` share with earlier ones.  An anchor with more than
     ``texts_per_anchor`` different texts is split."""
     rows = _segment_rows(docs, length).checkpoint(eager=True)
-    shared = rows.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("anchor")
-    rows = rows.join(shared, "anchor").checkpoint(eager=True)
-    kinds = rows.groupBy("anchor", "segment").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "first", "last")).alias("one"))
-    full = kinds.groupBy("anchor").agg((F.count(F.lit(1)) > texts_per_anchor).alias("split"))
-    wanted = kinds.join(full, "anchor").select("one.*", "anchor", "segment", (F.col("copies") == 1).alias("alone"), "split").checkpoint(eager=True)
+    # Copies are merged before anchors are compared, so a passage with very many copies is one row.
+    kinds = rows.groupBy("anchor", "segment").agg(F.count(F.lit(1)).alias("copies"), F.max("id").alias("latest"), F.min(F.struct("id", "first", "last")).alias("one"))
+    shared = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("texts"), F.min("one.id").alias("a"), F.max("latest").alias("b")).where("a < b")
+    shared = shared.select("anchor", (F.col("texts") > texts_per_anchor).alias("split"))
+    wanted = kinds.join(shared, "anchor").select("one.*", "anchor", "segment", (F.col("copies") == 1).alias("alone"), "split").checkpoint(eager=True)
 
     cuts = _cut_texts(docs, wanted, length)
     runs = _search_shards(cuts.where("bytes is not null"), length)
@@ -176,7 +176,7 @@ def earlier_windows(docs: DataFrame, length: int = 50, texts_per_anchor: int = 5
     return rows.join(runs, ["anchor", "segment"]).where("earliest < id").select("id", (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("end") + length).alias("end"))
 
 
-def remove_passages(docs: DataFrame, length: int = 50, texts_per_anchor: int = 5000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_passages(docs: DataFrame, length: int = 50, texts_per_anchor: int = 2000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``n_words``, ``n_removed`` and ``kept``, the
     remaining words joined by one space.
 
