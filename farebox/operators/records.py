@@ -8,7 +8,7 @@ gives every raw line exactly one outcome.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -116,21 +116,30 @@ def classify_lines(
     payment method, fare class), otherwise ``VALID_RECORDS``.  With
     ``year=None`` the year rule is skipped.
     """
-    keep = list(keep)
-    fields = text.split_fields(col)
-    split = df.select(*keep, fields.alias("_fields"))
+    return classify_texts(required_texts(df, col, keep, layout), year=year, keep=keep, layout=layout)
+
+
+def required_texts(df: DataFrame, col: str = "line", keep: Sequence[str] = (), layout: RawLayout = DEFAULT_LAYOUT, also: Mapping[str, int] | None = None) -> DataFrame:
+    """Split each line and keep ``n_fields`` and the normalized texts that the
+    rules read (NULL for lines with too few fields).  ``also`` names further
+    fields by position."""
+    split = df.select(*keep, text.split_fields(col).alias("_fields"))
     f, n = F.col("_fields"), F.size("_fields")
-    normalized = barrier(
-        split.select(
-            *keep,
-            n.alias("n_fields"),
-            _required(f, n, layout.time, layout).alias("time_text"),
-            _required(f, n, layout.station, layout).alias("station_complex_id"),
-            _required(f, n, layout.payment, layout).alias("payment_method"),
-            _required(f, n, layout.fare_class, layout).alias("fare_class_category"),
-            _required(f, n, layout.ridership, layout).alias("ridership_text"),
-        )
-    )
+    wanted = {
+        "time_text": layout.time,
+        "station_complex_id": layout.station,
+        "payment_method": layout.payment,
+        "fare_class_category": layout.fare_class,
+        "ridership_text": layout.ridership,
+        **(also or {}),
+    }
+    texts = [_required(f, n, position, layout).alias(name) for name, position in wanted.items()]
+    return barrier(split.select(*keep, n.alias("n_fields"), *texts))
+
+
+def classify_texts(normalized: DataFrame, year: int | None = 2024, keep: Sequence[str] = (), layout: RawLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """The second half of :func:`classify_lines`: parse the texts of
+    :func:`required_texts` and give each line its outcome."""
     parsed = barrier(
         normalized.select(
             "*",
