@@ -7,6 +7,8 @@ existing output path, so a rerun never mixes old and new results.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +67,39 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files of ``path`` (empty when it is missing)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
+def create_text(spark: SparkSession, path: str, value: str) -> None:
+    """Create a small file in one step, or fail when it exists.  The text is
+    written beside it first, so nobody reads half of it."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        raise OutputExistsError(f"output path already exists: {path}")
+    fs.mkdirs(p.getParent())
+    part = _fs(spark, f"{path}.{uuid.uuid4().hex}.part")[1]
+    out = fs.create(part, False)
+    out.write(bytearray(value.encode()))
+    out.close()
+    if not fs.rename(part, p):
+        raise OutputExistsError(f"output path already exists: {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    fs, p = _fs(spark, path)
+    source = fs.open(p)
+    try:
+        return bytes(source.readAllBytes()).decode()
+    finally:
+        source.close()
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Keep a DataFrame for several consumers; lost blocks are recomputed."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
