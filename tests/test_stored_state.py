@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.operators import rollups
-from farebox.plans import compaction, summaries
+from farebox.plans import compaction, summaries, withdrawal
 from farebox.session import work_dir
 from farebox.sources.sinks import OutputExistsError
 
@@ -81,3 +81,24 @@ def test_summaries_answer_periods_and_renew_changed_days_only(spark):
         for value, q in ((r.p50, 0.5), (r.p90, 0.9)):
             ranks = [i + 1 for i, t in enumerate(totals) if t == value]
             assert min(abs(k - math.ceil(q * len(totals))) for k in ranks) <= 0.02 * len(totals) + 1
+
+
+def test_withdrawing_a_file_corrects_both_tables_once(spark):
+    rng = random.Random(3)
+    rows = [(*r, rng.choice(["a", "b", "c"])) for r in readings(500, seed=4)]
+    rows += [(*r[:5], "b") for r in rows[:80]]
+    lines = spark.createDataFrame(rows, f"{READING}, source_file string")
+    tables = withdrawal.open_tables(spark, work_dir(spark, "test-withdrawal"))
+    withdrawal.store_tables(lines.drop("source_file").distinct(), *tables)
+    changed = withdrawal.withdraw_file(lines, "a", *tables).collect()
+    left = {r[:5] for r in rows if r[5] != "a"}
+    assert {tuple(r) for r in tables[0].read().drop("batch").collect()} == left
+    sums = {}
+    for r in left:
+        sums[r[:3]] = sums.get(r[:3], 0) + r[4]
+    assert {tuple(r)[:3]: r.total_ridership for r in tables[1].read().collect()} == sums
+    assert sum(r.withdrawn_readings for r in changed) == len({r[:5] for r in rows} - left) > 0
+    assert all(r.total_before > r.total_after == sums.get(tuple(r)[:3], 0) for r in changed)
+    live = [t.live for t in tables]
+    assert withdrawal.withdraw_file(lines, "a", *tables).count() == 0
+    assert [t.live for t in tables] == live
