@@ -14,11 +14,10 @@ threshold, tested exactly.  Candidates come from an index of count vectors:
    whole boxes first, then to single points.
 3. Surviving pairs are verified on the complete window sets.
 
-Copies with equal sets are one class and take part once.  Links inside a group
-that is already known to be connected aren't needed, so each bucket is first
-joined to one leader, and only members that stay apart are compared further.
-No links between different groups are lost, and no group is expanded into all
-its pairs."""
+Near copies share many buckets, so buckets with the same smallest member are
+compared as one, and each text travels there once.  A comparison returns only links
+that join documents it has not joined before: never more links than documents.
+Copies with equal sets are one class and take part once."""
 
 from __future__ import annotations
 
@@ -31,11 +30,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import words as W
-from farebox.llm.graph import IdFilter, connected_groups, pairs_apart
+from farebox.llm.graph import IdFilter, connected_groups
 
 POINT_GROUPS = 32
 LEAF = 64
-BLOCK = 1000
+BLOCK_WINDOWS = 1_000_000
 
 
 def window_set(text: np.ndarray | None, size: int) -> np.ndarray:
@@ -114,20 +113,18 @@ def _common_windows(docs: DataFrame, size: int, sample: int, least: int = 4) ->
 
 
 def _describe(docs: DataFrame, size: int) -> DataFrame:
-    """``(id, n_windows, class_key, point)``: set size, digest of the set and
-    packed group counts."""
+    """``(id, n_windows, class_key)``: set size and digest of the set."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, points = [], [], []
+            sizes, digests = [], []
             for text in W.byte_arrays(batch.column(1)):
                 windows = window_set(text, size)
                 sizes.append(len(windows))
                 digests.append(hashlib.blake2b(windows.tobytes(), digest_size=16).digest() if len(windows) else None)
-                points.append(point(windows).tobytes())
-            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(points, pa.binary())], ["id", "n_windows", "class_key", "point"])
+            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())], ["id", "n_windows", "class_key"])
 
-    return docs.select("id", "text").mapInArrow(rows, "id long, n_windows long, class_key binary, point binary")
+    return docs.select("id", "text").mapInArrow(rows, "id long, n_windows long, class_key binary")
 
 
 def _shared_buckets(docs: DataFrame, first: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
@@ -174,11 +171,11 @@ def _shared_buckets(docs: DataFrame, first: DataFrame, size: int, percent: int,
     return rows.join(first.toDF("id"), "id", "left_semi").select("bucket", "leader", "id")
 
 
-def _packed_texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``(id, packed)``: compressed texts of the documents in the pairs, which
+def _packed_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``(id, packed)``: compressed texts of the documents with these ids, which
     take less room than their window sets.  The filter may let a few more
     through; joins on the id leave them out."""
-    keep = IdFilter(pairs.select("a").union(pairs.select("b")))
+    keep = IdFilter(ids)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,66 +192,12 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return np.frombuffer(pa.decompress(packed[8:], size, "zstd", asbytes=True), dtype=np.uint8)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` among the pairs, by their complete sets; enough of
-    them to connect all that link.
-
-    Pairs of one family of documents meet under one key, the smallest partner
-    of their first document, so each text travels once or twice instead of once
-    a pair.  Large families are cut into blocks of about ``BLOCK`` documents,
-    and every two blocks with a pair have a key of their own."""
-    pairs = pairs.checkpoint(eager=True)
-    texts = _packed_texts(docs, pairs)
-    least = pairs.union(pairs.select("b", "a")).groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("family"))
-    keyed = pairs.join(least, "a")
-    members = keyed.select("family", "a").union(keyed.select("family", "b")).distinct()
-    blocks = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    keyed = keyed.join(blocks, "family")
-    keyed = keyed.select(F.xxhash64("family", *[F.pmod(F.xxhash64(c), F.col("blocks")) for c in "ab"]).alias("key"), "a", "b").checkpoint(eager=True)
-    wanted = keyed.select("key", F.col("a").alias("id")).union(keyed.select("key", "b")).distinct()
-    rows = wanted.join(texts, "id").select("key", F.col("id").alias("a"), F.lit(None).cast("long").alias("b"), "packed")
-    rows = rows.union(keyed.select("key", "a", "b", F.lit(None).cast("binary")))
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, found, group = None, {}, {}
-        for batch in batches:
-            links: list[tuple[int, int]] = []
-            for i, (key, a, b) in enumerate(zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True)):
-                if key != now:
-                    now, found, group = key, {}, {}
-                if b is None:  # the texts of a key come before its pairs
-                    found[a] = window_set(_unpacked(batch.column(3)[i].as_py()), size)
-                    group[a] = a
-                    continue
-                x, y = _top(group, a), _top(group, b)
-                if x != y and _links(found[a], found[b], percent):
-                    group[max(x, y)] = min(x, y)
-                    links.append((a, b))
-            yield pa.record_batch([pa.array([p[k] for p in links], pa.int64()) for k in (0, 1)], ["a", "b"])
-
-    return rows.repartition("key").sortWithinPartitions("key", F.col("b").asc_nulls_first()).mapInArrow(check, "a long, b long")
-
-
-def _top(group: dict[int, int], member: int) -> int:
-    while group[member] != member:
-        group[member] = member = group[group[member]]
-    return member
-
-
-def _links(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
-    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
-        return False
-    both = np.sort(np.concatenate([x, y]), kind="stable")
-    same = int(np.count_nonzero(both[1:] == both[:-1]))
-    return 100 * same >= percent * (len(both) - same)
-
-
-def close_pairs(points: np.ndarray, groups: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Index pairs of different groups whose bound on the overlap allows a
-    link, found through boxes of up to ``LEAF`` points packed by size."""
+def close_pairs(points: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs whose bound on the overlap allows a link, found through boxes
+    of up to ``LEAF`` points packed by size."""
     sizes = points.sum(axis=1, dtype=np.int64)
     order = np.lexsort((points[:, 0], sizes))
-    points, sizes, groups = points[order], sizes[order], groups[order]
+    points, sizes = points[order], sizes[order]
     starts = np.arange(0, len(points), LEAF)
     high = np.maximum.reduceat(points, starts)
     least = sizes[starts]
@@ -264,12 +207,72 @@ def close_pairs(points: np.ndarray, groups: np.ndarray, percent: int) -> Iterato
         for j in i + np.flatnonzero(bound >= share * (least[i] + least[i:])):
             own, other = slice(s, s + LEAF), slice(starts[j], starts[j] + LEAF)
             overlap = np.minimum(points[own, None], points[None, other]).sum(axis=2, dtype=np.int64)
-            good = (overlap >= share * (sizes[own, None] + sizes[None, other])) & (groups[own, None] != groups[None, other])
+            good = overlap >= share * (sizes[own, None] + sizes[None, other])
             x, y = np.nonzero(np.triu(good, 1) if i == j else good)
             if len(x):
                 yield order[x + s], order[y + starts[j]]
 
 
+def joining_links(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between the window sets that connect all of them that link, directly
+    or through others.  With two ``sides``, only sets of different sides are compared."""
+    sizes = np.array([len(s) for s in sets])
+    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    codes = np.split(codes, np.cumsum(sizes)[:-1])
+    inside = np.zeros(1 + max(int(c.max()) for c in codes), dtype=bool)
+    group = np.arange(len(sets))
+    split = sides.min() != sides.max()
+    links = []
+    for x, y in close_pairs(np.array([point(s) for s in sets]), percent):
+        for a in np.unique(x):
+            others = y[x == a]
+            others = others[(group[others] != group[a]) & ((sides[others] != sides[a]) | (not split))]
+            if not len(others):
+                continue
+            inside[codes[a]] = True
+            starts = np.cumsum(sizes[others]) - sizes[others]
+            same = np.add.reduceat(inside[np.concatenate([codes[b] for b in others])], starts, dtype=np.int64)
+            inside[codes[a]] = False
+            for b in others[100 * same >= percent * (sizes[a] + sizes[others] - same)]:
+                if group[a] != group[b]:
+                    group[group == group[b]] = group[a]
+                    links.append((int(a), int(b)))
+    return links
+
+
+def _verified_links(buckets: DataFrame, described: DataFrame, docs: DataFrame, percent: int, size: int) -> DataFrame:
+    """Links ``(a, b)`` that connect all linked documents of any bucket.
+
+    Buckets with the same leader are one family.  A family with more than
+    ``BLOCK_WINDOWS`` windows is cut into blocks, and every two blocks meet under a key of
+    their own, so a task holds two blocks at most."""
+    members = buckets.select("leader", "id").distinct().join(described.select("id", "n_windows"), "id").checkpoint(eager=True)
+    blocks = members.groupBy("leader").agg(F.ceil(F.sum("n_windows") / BLOCK_WINDOWS).alias("blocks"))
+    side = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    placed = members.join(blocks, "leader").select("leader", "id", side.alias("side"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    keyed = placed.select(F.xxhash64("leader", F.least("side", "other"), F.greatest("side", "other")).alias("key"), "id", "side")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def linked(held: list[tuple]) -> pa.RecordBatch:
+            ids, sides, packed = zip(*held, strict=True)
+            links = joining_links([window_set(_unpacked(t), size) for t in packed], np.array(sides), percent) if len(ids) > 1 else []
+            return pa.record_batch([pa.array([ids[p[k]] for p in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+        now, held = None, []
+        for batch in batches:
+            for key, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if key != now and held:
+                    yield linked(held)
+                    held = []
+                now = key
+                held.append(row)
+        if held:
+            yield linked(held)
+
+    rows = keyed.join(_packed_texts(docs, members.select("id")), "id").select("key", "id", "side", "packed")
+    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a long, b long")
+
+
 def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 3, percent: int = 90, sample: int = 1000) -> DataFrame:
     """One row per document: ``(id_col, n_shingles, component_id)``.
 
@@ -286,32 +289,12 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     first = known.select("first").checkpoint(eager=True)
     buckets = _shared_buckets(docs, first, size, percent, _common_windows(docs, size, sample)).checkpoint(eager=True)
 
-    points = described.join(first, F.col("id") == F.col("first"), "left_semi").select("id", "point")
-    led = buckets.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    links = _verified(_possible(led, points, percent), docs, size, percent).checkpoint(eager=True)
-    roots = connected_groups(links)
-    more = _verified(pairs_apart(buckets.select("bucket", "id"), points, roots, "uint32", lambda p, g: close_pairs(p, g, percent)), docs, size, percent)
-    roots = connected_groups(links.union(more))
+    roots = connected_groups(_verified_links(buckets, described, docs, percent, size))
 
     groups = known.join(roots, F.col("first") == F.col("node"), "left").select("class_key", F.coalesce("root", "first").alias("component_id"))
     return described.join(groups, "class_key", "left").select(F.col("id").alias(id_col), F.col("n_windows").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
-def _possible(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose points allow a link."""
-    share = percent / (100 + percent) - 1e-9
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), dtype=np.uint32).reshape(-1, POINT_GROUPS) for i in (2, 3))
-                overlap = np.minimum(x, y).sum(axis=1, dtype=np.int64)
-                yield batch.select([0, 1]).filter(pa.array(overlap >= share * (x.sum(axis=1, dtype=np.int64) + y.sum(axis=1, dtype=np.int64))))
-
-    left, right = points.toDF("a", "x"), points.toDF("b", "y")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(rows, "a long, b long")
-
-
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of ``documents`` that share nine tenths of their 3-word windows."""
     return jaccard_groups(spark.read.parquet(f"{data_dir}/documents.parquet"))
