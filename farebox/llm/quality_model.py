@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.graph import IdFilter
 from farebox.llm.word_scores import WordScores, by_length, hash_points
 
 ORDER = 5
@@ -169,6 +170,19 @@ def perplexities(docs: DataFrame, model: DataFrame, part_rows: int = 4_000_000)
     return total.select("id", F.when(F.col("letters") > 0, F.exp(-F.col("log_p") / F.col("letters"))).alias("perplexity"))
 
 
+def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with these ids.  A filter leaves out most others before the
+    texts are shuffled."""
+    keep = IdFilter(ids.select(F.col("id").cast(docs.schema["id"].dataType)))
+
+    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(keep.passes(batch.column(2).to_numpy()))).select([0, 1])
+
+    texts = docs.select("id", "text", keep.column("id").alias("slot"))
+    return texts.mapInArrow(passing, f"id {docs.schema['id'].dataType.simpleString()}, text string").join(ids, "id", "left_semi")
+
+
 def judge_quality(docs: DataFrame, trusted: DataFrame, fence: float = 10.0, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """One row per document: its id, ``perplexity``, ``threshold`` and
     ``kept``.
@@ -181,15 +195,15 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, fence: float = 10.0, id_c
     all others are kept.  Other columns are ignored."""
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     trusted = trusted.select(F.col(trusted.columns[0]).alias("id")).distinct()
-    scored = perplexities(docs, train(docs.join(trusted, "id", "left_semi")))
+    scored = perplexities(docs, train(_with_ids(docs, trusted)))
     rows = docs.select("id", "lang").join(scored.checkpoint(eager=True), "id")
     good = rows.join(trusted, "id", "left_semi").where("perplexity is not null")
     middle, high = (F.percentile_approx("perplexity", q, 10_000) for q in (0.5, 0.95))
     limit = (high + fence * (high - middle)).alias("limit")
     limits = good.where("lang is not null").groupBy("lang").agg(limit)
     overall = good.agg(limit.alias("overall"))
-    # One row by definition.
-    judged = rows.join(limits, "lang", "left").join(F.broadcast(overall), how="cross").withColumn("threshold", F.coalesce("limit", "overall"))
+    # One row per language, and one of all.
+    judged = rows.join(F.broadcast(limits), "lang", "left").join(F.broadcast(overall), how="cross").withColumn("threshold", F.coalesce("limit", "overall"))
     kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
     return judged.select(F.col("id").alias(id_col), "perplexity", "threshold", kept.alias("kept"))
 
