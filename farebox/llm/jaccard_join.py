@@ -8,7 +8,7 @@ threshold, tested exactly.  Candidates come from an index of count vectors:
    all documents share, at least one has the same content in both.  Those
    groups route documents to buckets; windows that a sample shows to be common
    come last in the order, so that shared passages don't make large buckets.
-2. A document is also a point: the number of its windows in each of 32 groups.
+2. A document is also a point: the number of its windows in each of 64 groups.
    The sum of coordinate minima bounds the overlap of two documents from
    above.  Inside a bucket, an R-tree of packed boxes applies the bound to
    whole boxes first, then to single points.
@@ -22,7 +22,7 @@ Copies with equal sets are one class and take part once."""
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from farebox.llm import words as W
 from farebox.llm.graph import IdFilter, connected_groups
 
-POINT_GROUPS = 32
+POINT_GROUPS = 64
 LEAF = 64
 BLOCK_WINDOWS = 1_000_000
 
@@ -113,18 +113,20 @@ def _common_windows(docs: DataFrame, size: int, sample: int, least: int = 4) ->
 
 
 def _describe(docs: DataFrame, size: int) -> DataFrame:
-    """``(id, n_windows, class_key)``: set size and digest of the set."""
+    """``(id, n_windows, class_key, point)``: set size, digest of the set and
+    packed group counts."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests = [], []
+            sizes, digests, points = [], [], []
             for text in W.byte_arrays(batch.column(1)):
                 windows = window_set(text, size)
                 sizes.append(len(windows))
                 digests.append(hashlib.blake2b(windows.tobytes(), digest_size=16).digest() if len(windows) else None)
-            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())], ["id", "n_windows", "class_key"])
+                points.append(point(windows).tobytes())
+            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(points, pa.binary())], ["id", "n_windows", "class_key", "point"])
 
-    return docs.select("id", "text").mapInArrow(rows, "id long, n_windows long, class_key binary")
+    return docs.select("id", "text").mapInArrow(rows, "id long, n_windows long, class_key binary, point binary")
 
 
 def _shared_buckets(docs: DataFrame, first: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
@@ -252,25 +254,48 @@ def _verified_links(buckets: DataFrame, described: DataFrame, docs: DataFrame, p
     placed = members.join(blocks, "leader").select("leader", "id", side.alias("side"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
     keyed = placed.select(F.xxhash64("leader", F.least("side", "other"), F.greatest("side", "other")).alias("key"), "id", "side")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def linked(held: list[tuple]) -> pa.RecordBatch:
-            ids, sides, packed = zip(*held, strict=True)
-            links = joining_links([window_set(_unpacked(t), size) for t in packed], np.array(sides), percent) if len(ids) > 1 else []
-            return pa.record_batch([pa.array([ids[p[k]] for p in links], pa.int64()) for k in (0, 1)], ["a", "b"])
-
-        now, held = None, []
+    def possible(ids: tuple, sides: tuple, points: tuple) -> tuple[list, ...]:
+        """Members whose points allow a link with another one."""
+        side, found = np.array(sides), np.zeros(len(ids), dtype=bool)
+        split = side.min() != side.max()
+        for x, y in close_pairs(np.frombuffer(b"".join(points), dtype=np.uint32).reshape(-1, POINT_GROUPS), percent):
+            good = (side[x] != side[y]) | (not split)
+            found[x[good]] = found[y[good]] = True
+        return [i for i, f in zip(ids, found, strict=True) if f], side[found].tolist()
+
+    def linked(ids: tuple, sides: tuple, packed: tuple) -> tuple[list, ...]:
+        links = joining_links([window_set(_unpacked(t), size) for t in packed], np.array(sides), percent)
+        return [ids[a] for a, _ in links], [ids[b] for _, b in links]
+
+    # Only texts that may link travel; their points are much smaller.
+    pointed = keyed.join(described.select("id", "point"), "id").select("key", "id", "side", "point")
+    near = _by_key(pointed, possible, "key long, id long, side long").checkpoint(eager=True)
+    texts = near.join(_packed_texts(docs, near.select("id")), "id").select("key", "id", "side", "packed")
+    return _by_key(texts, linked, "key long, a long, b long").select("a", "b")
+
+
+def _by_key(rows: DataFrame, solve: Callable[[tuple, tuple, tuple], tuple[list, ...]], schema: str) -> DataFrame:
+    """Apply ``solve`` to the other three columns of all rows with one ``key``, if
+    there are several, and return its columns behind the key."""
+    names = [c.split()[0] for c in schema.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def solved(key: int, held: list[tuple]) -> Iterator[pa.RecordBatch]:
+            if len(held) > 1:
+                columns = solve(*zip(*held, strict=True))
+                if columns[0]:
+                    yield pa.record_batch([pa.array(c, pa.int64()) for c in ([key] * len(columns[0]), *columns)], names)
+
+        now, held = 0, []
         for batch in batches:
             for key, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if key != now and held:
-                    yield linked(held)
-                    held = []
-                now = key
+                if key != now:
+                    yield from solved(now, held)
+                    now, held = key, []
                 held.append(row)
-        if held:
-            yield linked(held)
+        yield from solved(now, held)
 
-    rows = keyed.join(_packed_texts(docs, members.select("id")), "id").select("key", "id", "side", "packed")
-    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a long, b long")
+    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(run, schema)
 
 
 def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 3, percent: int = 90, sample: int = 1000) -> DataFrame:
