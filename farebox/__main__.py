@@ -16,8 +16,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from farebox.plans import aggregation, cleaning
+from farebox.plans import aggregation, cleaning, refresh
 from farebox.session import build_session
+from farebox.sources import landing
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -46,6 +47,10 @@ def _parser() -> argparse.ArgumentParser:
     y.add_argument("input")
     y.add_argument("output")
     y.add_argument("--input-format", choices=["text", "parquet"], default="text")
+    f = sub.add_parser("refresh", help="both stages for every year, with rejects and a balance sheet, under one folder")
+    f.add_argument("input")
+    f.add_argument("output_base")
+    f.add_argument("--input-format", choices=["text", "parquet"], default="text")
     return p
 
 
@@ -73,6 +78,9 @@ def main(argv: list[str] | None = None) -> int:
         aggregation.run_aggregation_job(spark, args.input, args.output, output_format=args.output_format)
     elif args.command == "all-years":
         cleaning.run_all_years_job(spark, args.input, args.output, input_format=args.input_format)
+    elif args.command == "refresh":
+        lines = landing.read_lines(spark, args.input) if args.input_format == "text" else spark.read.parquet(args.input)
+        refresh.refresh(spark, lines.select("line"), args.output_base).orderBy("year").show(1000)
     else:
         out = aggregation.run_two_stage_job(
             spark,
