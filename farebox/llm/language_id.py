@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.word_scores import WordScores, by_length, hash_points
+from farebox.llm.word_scores import WordScores, by_length, hash_points, hash_runs
 
 UNKNOWN = 1e-8
 
@@ -39,12 +39,28 @@ def letters(word: str) -> str:
     return word.lower() if word.isalpha() else "".join(filter(str.isalpha, word)).lower()
 
 
+def side_by_side(words: list[str], letters_at_once: int = 200_000) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Indices, code points and lengths of words with letters, in blocks of
+    similar length.  Zeros fill up the shorter ones: what follows a prefix
+    doesn't change its sum."""
+    sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+    order = np.argsort(sizes, kind="stable")
+    order = order[sizes[order] > 0]
+    kinds = np.where(sizes <= 32, sizes, 32 + np.ceil(4 * np.log2(np.maximum(sizes, 32) / 32)).astype(np.int64))
+    for same in np.split(order, np.flatnonzero(np.diff(kinds[order])) + 1) if len(order) else ():
+        rows = max(1, letters_at_once // int(sizes[same[-1]]))
+        for at in range(0, len(same), rows):
+            part = same[at : at + rows]
+            width = int(sizes[part[-1]])
+            text = "".join(words[i].ljust(width, "\0") for i in part.tolist())
+            yield part, np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).reshape(-1, width), sizes[part]
+
+
 class PieceModel:
     """Piece probabilities ``(pieces, languages)`` and sums over segmentations."""
 
     def __init__(self, pieces: list[str], probabilities: np.ndarray):
         self.sizes = sorted({1, *map(len, pieces)})
-        order = np.empty(len(pieces), dtype=np.int64)
         keys = np.empty(len(pieces), dtype=np.uint64)
         for part, points in by_length(pieces):
             keys[part] = hash_points(points)
@@ -55,22 +71,24 @@ class PieceModel:
 
     def _pieces(self, points: np.ndarray) -> list[list[tuple[int, np.ndarray, np.ndarray]]]:
         """For each end position: piece length, words that have a piece there
-        and its row in ``values``."""
-        found = []
-        for end in range(1, points.shape[1] + 1):
-            here = []
-            for n in self.sizes:
-                if n > end:
-                    break
-                keys = hash_points(points[:, end - n : end])
-                at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-                known = self.keys[at] == keys
-                if n == 1:
-                    here.append((1, np.arange(len(points)), np.where(known, at, len(self.keys))))
-                elif known.any():
-                    rows = np.flatnonzero(known)
-                    here.append((n, rows, at[rows]))
-            found.append(here)
+        and its row in ``values``.  All pieces of one length are looked up at
+        once."""
+        length = points.shape[1]
+        found: list[list[tuple[int, np.ndarray, np.ndarray]]] = [[] for _ in range(length)]
+        for n in self.sizes:
+            if n > length:
+                break
+            keys = hash_runs(points, n).T
+            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            known = self.keys[at] == keys
+            if n == 1:
+                at = np.where(known, at, len(self.keys))
+                known[:] = True
+            start, rows = np.nonzero(known)
+            at = at[start, rows]
+            starts, cuts = np.unique(start, return_index=True)
+            for first, a, b in zip(starts.tolist(), cuts.tolist(), np.append(cuts, len(start))[1:].tolist(), strict=True):
+                found[first + n - 1].append((n, rows[a:b], at[a:b]))
         return found
 
     def _forward(self, points: np.ndarray, found: list) -> tuple[np.ndarray, np.ndarray]:
@@ -95,12 +113,11 @@ class PieceModel:
         letters."""
         words = [letters(w) for w in words]
         out = np.zeros((len(words), self.values.shape[1] + 1))
-        for part, points in by_length(words):
-            for at in range(0, len(part), 20_000):
-                block = points[at : at + 20_000]
-                sums, scale = self._forward(block, self._pieces(block))
-                out[part[at : at + 20_000], :-1] = np.log(np.maximum(sums[-1], 1e-300)) + scale[-1][:, None]
-                out[part[at : at + 20_000], -1] = points.shape[1]
+        for part, points, sizes in side_by_side(words):
+            sums, scale = self._forward(points, self._pieces(points))
+            each = np.arange(len(part))
+            out[part, :-1] = np.log(np.maximum(sums[sizes, each], 1e-300)) + scale[sizes, each][:, None]
+            out[part, -1] = sizes
         return out
 
     def expected_pieces(self, words: Sequence[str], counts: np.ndarray) -> np.ndarray:
@@ -183,7 +200,7 @@ def identify_languages(docs: DataFrame, held_out: Column, vocabulary: str | None
     """One row per document: its id, ``held_out``, ``lang_pred`` and ``score``.
 
     The model learns from the texts and languages of rows that aren't held out
-    and have both.  ``vocabulary`` is a rank file and defaults to the
+    and have both.  Repeated rows count each time and get equal results.  ``vocabulary`` is a rank file and defaults to the
     multilingual one in the folder ``TOKENIZER_DIR``.  Other columns are
     ignored, and so are the languages of the documents that are scored."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")

@@ -89,8 +89,14 @@ def by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def hash_points(points: np.ndarray) -> np.ndarray:
     """Hash of each row of code points."""
-    out = np.full(len(points), points.shape[1], dtype=np.uint64)
-    for k in range(points.shape[1]):
-        out = (out ^ points[:, k]) * np.uint64(0x9E3779B97F4A7C15)
+    return hash_runs(points, points.shape[1])[:, 0]
+
+
+def hash_runs(points: np.ndarray, size: int) -> np.ndarray:
+    """Hash of each run of ``size`` successive code points in each row."""
+    runs = points.shape[1] - size + 1
+    out = np.full((len(points), runs), size, dtype=np.uint64)
+    for k in range(size):
+        out = (out ^ points[:, k : k + runs]) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(32)
     return out

@@ -148,6 +148,14 @@ def test_piece_model_sums_all_segmentations():
     assert np.isfinite(model.log_probabilities(["ab" * 5000])).all()
 
 
+def test_words_scored_together_score_as_alone():
+    rng = random.Random(2)
+    odds = {"a": 0.1, "b": 0.2, "ab": 0.3, "ba": 0.2, "aba": 0.2}
+    model = language_id.PieceModel(list(odds), np.array([[p, p / 2] for p in odds.values()]))
+    words = ["", "7", *("".join(rng.choices("abc", k=k)) for k in (1, 5, 31, 32, 33, 34, 40, 63, 64, 65, 500, 510, 3000))]
+    assert model.log_probabilities(words) == pytest.approx(np.vstack([model.log_probabilities([w]) for w in words]))
+
+
 def test_long_pieces_count(tmp_path):
     ranks = tmp_path / "ranks"
     ranks.write_bytes(b"".join(base64.b64encode(x) + b" %d\n" % i for i, x in enumerate((b"a", b" international", b"7"))))
