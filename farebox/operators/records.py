@@ -79,11 +79,6 @@ def drop_headers(df: DataFrame, col: str = "line", prefix: str = HEADER_PREFIX)
     return df.where(~F.col(col).startswith(prefix))
 
 
-def split_records(df: DataFrame, col: str = "line", out: str = "fields") -> DataFrame:
-    """Add the positional fields of each line and their count ``n_fields``."""
-    return df.withColumn(out, text.split_fields(col)).withColumn("n_fields", F.size(out))
-
-
 def normalize_fields(df: DataFrame, col: str = "fields") -> DataFrame:
     """Normalize every field of the array column ``col`` in place."""
     return df.withColumn(col, F.transform(col, text.normalize_field))

@@ -76,7 +76,7 @@ def peak_hour_of_day(cleaned: DataFrame) -> DataFrame:
     return out.select(
         "station_complex_id",
         (23 - F.col("k") % 24).cast("int").alias("peak_hour"),
-        F.floor(F.col("k") / 24).cast("bigint").alias("peak_total"),
+        F.expr("k div 24").alias("peak_total"),
         "station_total",
     )
 
@@ -96,7 +96,7 @@ def network_peak_by_day(system: DataFrame) -> DataFrame:
     )
     hour = (23 - F.col("k") % 24).cast("int")
     peak = F.col("service_date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour, F.lit(0), F.lit(0))
-    return per.select("service_date", peak.alias("peak_hour"), F.floor(F.col("k") / 24).cast("bigint").alias("peak_total"), "day_total")
+    return per.select("service_date", peak.alias("peak_hour"), F.expr("k div 24").alias("peak_total"), "day_total")
 
 
 def month_station_totals(cleaned: DataFrame) -> DataFrame:

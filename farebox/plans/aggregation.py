@@ -166,7 +166,7 @@ def format_station_hourly_lines(spark: SparkSession, data_dir: str) -> DataFrame
 def order_cleaned_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned lines with their place in the byte order of the whole line."""
     lines = format_cleaned_lines(spark, data_dir)
-    return ordering.with_global_position(lines, ordering.byte_order("line"))
+    return ordering.order_output(lines, ["line"], ",")
 
 
 def order_station_hourly_output(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -181,12 +181,19 @@ def aggregate_cleaned_lines_incremental(spark: SparkSession, data_dir: str) -> D
 
 
 def upsert_station_hourly_by_day(
-    spark: SparkSession, lines: DataFrame, state_dir: str, year: int = 2024, max_batches: int | None = None, rerun_last: bool = False
+    spark: SparkSession,
+    lines: DataFrame,
+    state_dir: str,
+    year: int = 2024,
+    max_batches: int | None = None,
+    rerun_last: bool = False,
+    days_per_batch: int = 1,
 ) -> int:
-    """Merge each UTC arrival day's readings into the station-hour totals.
+    """Merge the readings of UTC arrival days into the station-hour totals.
 
-    Per batch: the day's distinct cleaned readings not seen before are kept;
-    every key the day touches gets its total recomputed over all readings
+    Each batch scans ``lines`` once for up to ``days_per_batch`` days: one for
+    daily runs, more to catch up.  The distinct cleaned readings not seen before
+    are kept; every key they touch gets its total recomputed over all readings
     seen so far (earlier ones read only for the touched calendar months); the
     batch stores those key rows.  The current table holds, per key, the row
     of the latest batch that touched it.  With ``rerun_last`` the last
@@ -198,13 +205,13 @@ def upsert_station_hourly_by_day(
     while max_batches is None or made < max_batches:
         done = log.read("days")
         if rerun_last and done is not None:
-            day = [done.agg(F.max("arrival_date")).first()[0]]
+            chosen = [done.agg(F.max("arrival_date")).first()[0]]
             rerun_last = False
         else:
-            day = _next_inputs(days, done, "arrival_date", ["arrival_date"], 1)
-        if not day:
+            chosen = _next_inputs(days, done, "arrival_date", ["arrival_date"], days_per_batch)
+        if not chosen:
             break
-        batch = dated.where(F.col("arrival_date") == F.lit(day[0]))
+        batch = dated.where(F.col("arrival_date").isin(chosen))
         classified = records.classify_lines(records.drop_headers(batch.select("line")), year=year)
         readings = sinks.stage(records.deduplicate(records.project_cleaned(classified)))
         new = _unseen(readings, log, "readings")
@@ -221,7 +228,7 @@ def upsert_station_hourly_by_day(
             {
                 "readings": (_by_month(new), ["service_month"]),
                 "totals": (totals, []),
-                "days": (spark.createDataFrame([(day[0],)], "arrival_date date"), []),
+                "days": (spark.createDataFrame([(d,) for d in chosen], "arrival_date date"), []),
             }
         )
         sinks.release(readings)
@@ -239,11 +246,13 @@ def current_totals(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def upsert_station_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the landing table day by day, rerun one day, and return the
-    final totals table."""
+    """Merge half of the arrival days of the landing table, rerun the last of
+    them, merge the others, and return the final totals table."""
     state = work_dir(spark, "upsert-station-hourly")
     lines = landing.read_landing(spark, data_dir)
-    upsert_station_hourly_by_day(spark, lines, state, max_batches=2)
+    half = max(1, lines.select(time.utc_date("received_at")).distinct().count() // 2)
+    size = min(half, INPUTS_PER_BATCH)
+    upsert_station_hourly_by_day(spark, lines, state, max_batches=half // size, days_per_batch=size)
     upsert_station_hourly_by_day(spark, lines, state, max_batches=1, rerun_last=True)
-    upsert_station_hourly_by_day(spark, lines, state)
+    upsert_station_hourly_by_day(spark, lines, state, days_per_batch=size)
     return current_totals(spark, state)

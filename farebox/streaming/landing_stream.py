@@ -140,7 +140,10 @@ def start_hourly_windows(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Totals per hour window, station and payment method, emitted once the
-    watermark (latest transit hour seen minus ``lateness``) passes the window."""
+    watermark (latest transit hour seen minus ``lateness``) passes the window.
+
+    A reading dated after its own delivery, or without a delivery time, is in no
+    window.  The batch totals and ``start_station_hourly`` count it."""
     valid = records.classify_lines(records.drop_headers(stream.select("line", "received_at")), year=None, keep=["received_at"]).where(F.col("outcome") == records.VALID_RECORDS)
     # The watermark needs an instant: the transit hour read as UTC.
     timed = valid.select(*READING, "received_at", F.timestamp_seconds(time.ntz_epoch_seconds("timestamp")).alias("event_time"))

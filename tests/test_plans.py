@@ -4,7 +4,7 @@ scans, and no more shuffles than the aggregates need."""
 import re
 
 from farebox.functions.text import FIELD_SEPARATOR
-from farebox.plans import aggregation, cleaning
+from farebox.plans import aggregation, cleaning, landing_audit
 
 
 def optimized(df) -> str:
@@ -60,3 +60,9 @@ def test_per_line_views_shuffle_ids_not_raw_lines(spark, sf001):
     agg_keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", text)
     assert agg_keys and all("line#" not in keys for keys in agg_keys)
     assert "SortAggregate" not in text
+
+
+def test_only_lines_with_a_repeated_hash_are_shuffled(spark, sf001):
+    plan = physical(landing_audit.duplicate_line_texts(spark, sf001))
+    assert plan.index("Exchange hashpartitioning(line#") < plan.index("BroadcastHashJoin [line_hash#")  # the plan is read from the bottom
+    assert "SortMergeJoin" not in plan

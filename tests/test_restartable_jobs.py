@@ -84,6 +84,15 @@ def test_upsert_by_arrival_day_equals_full_totals_and_reruns_change_nothing(spar
     assert rows_of(incremental.current_totals(spark, state), keys) == rows_of(full, keys)
 
 
+def test_upsert_takes_several_days_per_scan(spark, landing_rows):
+    state = work_dir(spark, "test-upsert-days")
+    assert incremental.upsert_station_hourly_by_day(spark, landing_rows, state, days_per_batch=5) == 1
+    assert incremental.upsert_station_hourly_by_day(spark, landing_rows, state, days_per_batch=5) == 0
+    keys = ["timestamp", "station_complex_id", "payment_method", "total_ridership"]
+    full = aggregation.station_hourly(cleaning.clean(landing_rows.select("line")).cleaned)
+    assert rows_of(incremental.current_totals(spark, state), keys) == rows_of(full, keys)
+
+
 def test_publish_replaces_the_table_as_a_whole(spark, landing_rows):
     totals = aggregation.station_hourly(cleaning.clean(landing_rows.select("line")).cleaned)
     location = work_dir(spark, "test-publish")
@@ -94,4 +103,4 @@ def test_publish_replaces_the_table_as_a_whole(spark, landing_rows):
     assert rows_of(got.drop("service_date"), ["timestamp", "station_complex_id", "payment_method", "total_ridership"]) == rows_of(
         totals.where(F.col("station_complex_id") == "1"), ["timestamp", "station_complex_id", "payment_method", "total_ridership"]
     )
-    assert "service_date" in got.columns
+    assert got.count() and all(r.service_date == r.timestamp.date() for r in got.collect())

@@ -111,3 +111,14 @@ def test_dimension_join_is_left_to_spark(spark):
         assert joined.count() == 5
     finally:
         spark.conf.set(name, before)
+
+
+def test_a_planted_outlier_is_an_anomaly(spark):
+    """Twenty Mondays at 8:00 with 100 or 102 riders and one with 500."""
+    mondays = [dt.datetime(2024, 1, 1, 8) + dt.timedelta(weeks=i) for i in range(21)]
+    rows = [(t, "1", 500 if i == 13 else 100 + 2 * (i % 2)) for i, t in enumerate(mondays)]
+    rows += [(t + dt.timedelta(hours=1), "1", 500) for t in mondays]  # always high, so nothing odd
+    rows += [(t, "2", 9 * i) for i, t in enumerate(mondays[:2])]  # too few hours to judge
+    got = rollups.anomalies(spark.createDataFrame(rows, "timestamp timestamp_ntz, station_complex_id string, total_ridership bigint")).collect()
+    assert [(r.station_complex_id, r.timestamp, r.total_ridership) for r in got] == [("1", mondays[13], 500)]
+    assert 4 < got[0].z < 5

@@ -3,13 +3,14 @@
 All input lines below are made up for the test.
 """
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from farebox.operators import aggregates, ordering
-from farebox.plans import aggregation, cleaning
+from farebox.plans import aggregation, cleaning, landing_audit
 from farebox.sources import sinks
 
 HEADER = "transit_timestamp,transit_mode,station_complex_id,station_complex,borough,payment_method,fare_class_category,ridership,transfers,latitude,longitude,Georeference"
@@ -239,7 +240,6 @@ def test_header_status_comes_from_the_first_line(spark):
 
 
 def test_deduplicated_landing_table_is_written_once_per_line_id(spark, sf001, tmp_path):
-    from farebox.plans import landing_audit
     from farebox.sources import landing
 
     out = str(tmp_path / "landing_dedup")
@@ -261,3 +261,29 @@ def test_command_line_runs_both_stages(spark, tmp_path, capsys):
     assert sorted(r.line for r in spark.read.parquet(str(tmp_path / "cli" / "rejected")).collect()) == sorted([RAW[8], RAW[9]])
     assert "TOTAL_RECORDS: 9" in printed and "VALID_RECORDS: 7" in printed
     assert sorted(r.value for r in spark.read.text(str(tmp_path / "cli" / "station_hourly")).collect()) == sorted(TOTALS_ORDERED)
+
+
+def test_ordered_part_files_are_sorted_by_their_bytes(spark, tmp_path):
+    result = cleaning.clean(lines_df(spark, RAW))
+    sinks.write_cleaned(result.cleaned.coalesce(1), str(tmp_path / "cleaned"), ordered=True)
+    sinks.write_station_hourly(aggregation.station_hourly(result.cleaned).coalesce(1), str(tmp_path / "totals"), ordered=True)
+    for name, want in (("cleaned", CLEANED_ORDERED), ("totals", TOTALS_ORDERED)):
+        (part,) = (tmp_path / name).glob("part-*")
+        assert part.read_text().splitlines() == want
+
+
+def test_positions_follow_the_joined_columns(spark):
+    rows = [("b", 1), ("a", 10), ("a", 9), ("\u00e9", 0), ("Z", 5), ("a", 9)]
+    got = ordering.order_output(spark.createDataFrame(rows, "name string, n int"), ["name", "n"], "|", partitions=3).orderBy("position").collect()
+    assert [tuple(r) for r in got] == [(i, *r) for i, r in enumerate([("Z", 5), ("a", 10), ("a", 9), ("a", 9), ("b", 1), ("\u00e9", 0)], 1)]
+
+
+def test_late_rows_and_repeated_texts_of_written_files(spark, tmp_path):
+    """The second file has one reading from ten days before its freshest one."""
+    line = "01/{:02d}/2024 03:00:00 PM,subway,1,Stop 1,North,tap,Full,5,0,40.7,-73.9,P"
+    received = dt.datetime(2024, 1, 21)
+    rows = [(1, "a", 1, received, line.format(20)), (2, "a", 2, received, line.format(14)), (3, "b", 1, received, line.format(20)), (4, "b", 2, received, line.format(10)), (4, "b", 2, received, line.format(10))]
+    spark.createDataFrame(rows, "line_id bigint, source_file string, line_no bigint, received_at timestamp, line string").write.parquet(str(tmp_path / "ridership_lines.parquet"))
+    late = {r.source_file: r.late_rows for r in cleaning.arrival_lag_by_file(spark, str(tmp_path)).collect()}
+    assert late == {"a": 0, "b": 2}
+    assert [tuple(r) for r in landing_audit.duplicate_line_texts(spark, str(tmp_path)).collect()] == [(line.format(20), 2, 2)]

@@ -85,3 +85,13 @@ def test_the_next_year_closes_the_windows_of_the_last_days(spark):
         ls.start_hourly_windows(ls.read_landing_stream(spark, f"{base}/landing"), f"{base}/out", f"{base}/checkpoint").awaitTermination()
     got = {r.timestamp: r.total_ridership for r in ls.read_hourly_windows(spark, f"{base}/out").collect()}
     assert got == {dt.datetime(2024, 12, 31, 22): 5, dt.datetime(2024, 12, 31, 23): 6}
+
+
+def test_readings_dated_after_their_delivery_are_in_no_window(spark):
+    base = work_dir(spark, "test-stream-future")
+    drops = [[reading("01/05/2024 03:00:00 PM", 1, "tap", 5), reading("01/09/2024 03:00:00 PM", 1, "tap", 7)], [reading("02/05/2024 03:00:00 PM", 1, "tap", 8)]]
+    for i, lines in enumerate(drops):
+        land(spark, f"{base}/landing", i, lines, dt.datetime(2024, 1, 6) + dt.timedelta(days=60 * i))
+        ls.start_hourly_windows(ls.read_landing_stream(spark, f"{base}/landing"), f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    got = {r.timestamp: r.total_ridership for r in ls.read_hourly_windows(spark, f"{base}/out").collect()}
+    assert got == {dt.datetime(2024, 1, 5, 15): 5}
