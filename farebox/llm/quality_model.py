@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm import words as W
 from farebox.llm.graph import IdFilter
 from farebox.llm.word_scores import WordScores, by_length, hash_points
 
@@ -27,32 +28,24 @@ ORDER = 5
 START, END = "\x02", "\x03"
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """``(word, n)`` summed within tasks; a word may have several rows."""
+def _gram_counts(texts: DataFrame) -> DataFrame:
+    """``(gram, n)`` for all letters of the words and their ends.  Each
+    different word of a batch is taken apart once."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words: Counter[bytes] = Counter()
-            for text in batch.column(0).to_pylist():
-                words.update((text or "").encode().split())
-            yield pa.record_batch([pa.array([w.decode("utf-8", "replace") for w in words], pa.string()), pa.array(list(words.values()), pa.int64())], ["word", "n"])
-
-    return texts.select("text").mapInArrow(rows, "word string, n long")
-
-
-def _gram_counts(words: DataFrame) -> DataFrame:
-    """``(gram, n)`` for all letters of the words and their ends."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+            for text in W.byte_arrays(batch.column(0)):
+                if text is not None:
+                    words.update(text.tobytes().split())
             grams: Counter[str] = Counter()
-            for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                word = START * (ORDER - 1) + word + END
-                for i in range(len(word) - ORDER + 1):
-                    grams[word[i : i + ORDER]] += n
+            for word, n in words.items():
+                padded = START * (ORDER - 1) + word.decode("utf-8", "replace") + END
+                for i in range(len(padded) - ORDER + 1):
+                    grams[padded[i : i + ORDER]] += n
             yield pa.record_batch([pa.array(list(grams), pa.string()), pa.array(list(grams.values()), pa.int64())], ["gram", "n"])
 
-    return words.mapInArrow(rows, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(rows, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def _smoothed(counts: DataFrame, shorter: DataFrame | None, letters: int) -> tuple[DataFrame, DataFrame]:
@@ -77,7 +70,7 @@ def train(texts: DataFrame) -> DataFrame:
     """The model learned from the ``text`` column: ``(entry, is_context,
     value)``, with the log probability of each n-gram seen and the log weight
     of each context."""
-    counts = {ORDER: _gram_counts(_word_counts(texts)).checkpoint(eager=True)}
+    counts = {ORDER: _gram_counts(texts).checkpoint(eager=True)}
     for order in range(ORDER - 1, 0, -1):
         counts[order] = counts[order + 1].groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(F.count(F.lit(1)).alias("n"))
     letters = counts[1].count() + 1
