@@ -71,6 +71,11 @@ def test_shards_are_balanced_and_gapless(docs, nothing):
         slots = sorted(r.slot for r in got if r.shard == shard)
         assert slots == list(range(len(slots)))
     assert sharding.balanced_shards(nothing).count() == 0
+    # Cuts fall between documents, so a shard misses its share by one document at most.
+    even = docs.where("length(text) < 2000")
+    rows = sharding.balanced_shards(even, shards=4).collect()
+    sizes = [sum(r.size for r in rows if r.shard == k) for k in range(4)]
+    assert all(abs(x - sum(sizes) / 4) <= max(r.size for r in rows) for x in sizes)
 
 
 def test_mix_meets_targets(docs, nothing):
