@@ -27,11 +27,12 @@ def complete_dimension(stations: DataFrame, lines: DataFrame) -> DataFrame:
 
     ``lines`` has the texts ``station_complex_id``, ``station_complex``,
     ``borough``, ``latitude`` and ``longitude``, one row per line.  A coordinate
-    is only replaced together with the other one."""
+    is only replaced together with the other one.  The counts of what they say, a few
+    rows per station, are stored, so the lines are read once."""
     named = [F.when(~text.is_missing(c), F.col(c)).alias(c) for c in ("station_complex", "borough")]
     both = F.col("latitude").rlike(DECIMAL) & F.col("longitude").rlike(DECIMAL)
     placed = [F.when(both, F.col(c).try_cast("double")).alias(c) for c in ("latitude", "longitude")]
-    counted = lines.select("station_complex_id", *named, *placed).groupBy("station_complex_id", "station_complex", "borough", "latitude", "longitude").agg(F.count(F.lit(1)).alias("n"))
+    counted = lines.select("station_complex_id", *named, *placed).groupBy("station_complex_id", "station_complex", "borough", "latitude", "longitude").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
 
     seen = counted.select("station_complex_id").distinct()
     for value in (["station_complex"], ["borough"], ["latitude", "longitude"]):

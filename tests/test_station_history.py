@@ -69,3 +69,19 @@ def test_lasting_shifts_are_found_and_weekly_rhythm_is_not(spark):
     rows = [(START + dt.timedelta(days=d, hours=d % 24), s, "tap", "f", riders(s, d)) for s, span in days.items() for d in span]
     got = {(r.station_complex_id, (r.shift_date - START.date()).days) for r in station_history.level_shifts(spark.createDataFrame(rows, CLEANED)).collect()}
     assert got == {("up", 100), ("down", 75), ("down", 200)}
+
+
+def test_the_lines_of_stations_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    schema = "station_complex_id string, station_complex string, borough string, latitude string, longitude string"
+    lines = spark.createDataFrame([("1", "Low Street", "North", "40.5", "-73.5"), ("1", "Low Street", "null", "", ""), ("2", "", "South", "1", "2")], schema).mapInArrow(counted, schema)
+    stations = spark.createDataFrame([("1", None, None, "A", None, -73.0)], "station_complex_id string, station_complex string, borough string, daytime_routes string, latitude double, longitude double")
+    got = station_history.complete_dimension(stations, lines).orderBy("station_complex_id").collect()
+    assert [tuple(r) for r in got] == [("1", "Low Street", "North", "A", 40.5, -73.5, False), ("2", None, "South", None, 1.0, 2.0, True)]
+    assert read.value == 3
