@@ -37,12 +37,13 @@ READING = list(records.CLEANED_COLUMNS)
 KEY = list(aggregates.STATION_HOUR_KEYS)
 
 
-def read_landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Landing rows as a stream, a fixed number of files per micro-batch.
-    Files are taken from ``landing_dir`` and every folder below it."""
+def read_landing_stream(spark: SparkSession, landing_dir: str, bytes_per_trigger: int = 1 << 30) -> DataFrame:
+    """Landing rows as a stream, in micro-batches of whole files of about the
+    given size.  Every micro-batch commits all partitions of the state, so many small
+    files share one.  Files are taken from ``landing_dir`` and every folder below it."""
     return (
         spark.readStream.schema(LANDING_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
     )

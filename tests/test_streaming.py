@@ -53,6 +53,22 @@ def test_streamed_cleaning_and_counters_equal_the_batch_job(spark):
     assert got == [tuple(r) for r in batch.report.collect()]
 
 
+def run_at_once(spark, start, name):
+    """Land all files before the stream starts; also how many micro-batches had rows."""
+    base = work_dir(spark, name)
+    for i, lines in enumerate(DROPS):
+        land(spark, f"{base}/landing", i, lines)
+    query = start(ls.read_landing_stream(spark, f"{base}/landing"), f"{base}/out", f"{base}/checkpoint")
+    query.awaitTermination()
+    return f"{base}/out", sum(p.numInputRows > 0 for p in query.recentProgress)
+
+
+def test_small_files_are_cleaned_in_one_micro_batch(spark):
+    out, batches = run_at_once(spark, ls.start_cleaning, "test-stream-clean-once")
+    assert batches == 1
+    assert sorted(spark.read.parquet(out).select(*ls.READING).collect()) == sorted(cleaning.clean(all_lines(spark)).cleaned.select(*ls.READING).collect())
+
+
 def test_streamed_totals_are_updated_by_key(spark):
     out = run_twice(spark, ls.start_station_hourly, "test-stream-totals")
     want = aggregation.station_hourly(cleaning.clean(all_lines(spark)).cleaned)
