@@ -69,6 +69,12 @@ def test_small_files_are_cleaned_in_one_micro_batch(spark):
     assert sorted(spark.read.parquet(out).select(*ls.READING).collect()) == sorted(cleaning.clean(all_lines(spark)).cleaned.select(*ls.READING).collect())
 
 
+def test_small_files_are_counted_in_one_micro_batch(spark):
+    out, batches = run_at_once(spark, ls.start_quality_counters, "test-stream-counters-once")
+    assert batches == 1
+    assert ls.read_quality_counters(spark, out).collect() == cleaning.clean(all_lines(spark)).report.collect()
+
+
 def test_streamed_totals_are_updated_by_key(spark):
     out = run_twice(spark, ls.start_station_hourly, "test-stream-totals")
     want = aggregation.station_hourly(cleaning.clean(all_lines(spark)).cleaned)
