@@ -75,6 +75,13 @@ def test_small_files_are_counted_in_one_micro_batch(spark):
     assert ls.read_quality_counters(spark, out).collect() == cleaning.clean(all_lines(spark)).report.collect()
 
 
+def test_small_files_are_totalled_in_one_micro_batch(spark):
+    out, batches = run_at_once(spark, ls.start_station_hourly, "test-stream-totals-once")
+    assert batches == 1
+    want = aggregation.station_hourly(cleaning.clean(all_lines(spark)).cleaned)
+    assert sorted(ls.read_station_hourly(spark, out).select(*want.columns).collect()) == sorted(want.collect())
+
+
 def test_streamed_totals_are_updated_by_key(spark):
     out = run_twice(spark, ls.start_station_hourly, "test-stream-totals")
     want = aggregation.station_hourly(cleaning.clean(all_lines(spark)).cleaned)
