@@ -142,6 +142,8 @@ def start_hourly_windows(
 ) -> StreamingQuery:
     """Totals per hour window, station and payment method, emitted once the
     watermark (latest transit hour seen minus ``lateness``) passes the window.
+    The watermark moves between micro-batches: a reading is too late for a window
+    that an earlier micro-batch has closed, never because of files beside its own.
 
     A reading dated after its own delivery, or without a delivery time, is in no
     window.  The batch totals and ``start_station_hourly`` count it."""

@@ -82,6 +82,13 @@ def test_small_files_are_totalled_in_one_micro_batch(spark):
     assert sorted(ls.read_station_hourly(spark, out).select(*want.columns).collect()) == sorted(want.collect())
 
 
+def test_files_of_one_micro_batch_close_no_windows_for_each_other(spark):
+    out, batches = run_at_once(spark, ls.start_hourly_windows, "test-stream-windows-once")
+    assert batches == 1
+    totals = {(r.timestamp.hour, r.station_complex_id, r.payment_method): r.total_ridership for r in ls.read_hourly_windows(spark, out).collect()}
+    assert totals == {(15, "1", "tap"): 5, (16, "1", "TAP"): 2}
+
+
 def test_streamed_totals_are_updated_by_key(spark):
     out = run_twice(spark, ls.start_station_hourly, "test-stream-totals")
     want = aggregation.station_hourly(cleaning.clean(all_lines(spark)).cleaned)
