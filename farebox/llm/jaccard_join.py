@@ -11,7 +11,9 @@ threshold, tested exactly.  Candidates come from an index of count vectors:
 2. A document is also a point: the number of its windows in each of 64 groups.
    The sum of coordinate minima bounds the overlap of two documents from
    above.  Inside a bucket, an R-tree of packed boxes applies the bound to
-   whole boxes first, then to single points.
+   whole boxes first, then to single points.  Each document also has one bit per
+   window or more, set where an odd number of windows falls.  Every window that only one of
+   two documents has changes one bit, so too many different bits rule out a link.
 3. Surviving pairs are verified on the complete window sets.
 
 Near copies share many buckets, so buckets with the same smallest member are
@@ -35,6 +37,8 @@ from farebox.llm.graph import IdFilter, connected_groups
 POINT_GROUPS = 64
 LEAF = 64
 BLOCK_WINDOWS = 1_000_000
+#: Most parity bits of a document.  With far more windows than that they rule out less.
+MOST_BITS = 1 << 16
 
 
 def window_set(text: np.ndarray | None, size: int) -> np.ndarray:
@@ -50,6 +54,14 @@ def point(windows: np.ndarray) -> np.ndarray:
     return np.bincount((windows & np.uint64(POINT_GROUPS - 1)).astype(np.int64), minlength=POINT_GROUPS).astype(np.uint32)
 
 
+def parities(windows: np.ndarray) -> np.ndarray:
+    """Packed bits that tell where an odd number of windows falls, at least one
+    bit per window up to ``MOST_BITS``."""
+    bits = min(MOST_BITS, max(64, 1 << len(windows).bit_length()))
+    odd = np.bincount((windows & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view("<u8")
+
+
 def _group_load(percent: int) -> float:
     """Windows per group at which a set keeps more than twice as many filled
     groups as a linked set can change."""
@@ -113,8 +125,8 @@ def _common_windows(docs: DataFrame, size: int, sample: int, least: int = 4) ->
 
 
 def _describe(docs: DataFrame, size: int) -> DataFrame:
-    """``(id, n_windows, class_key, point)``: set size, digest of the set and
-    packed group counts."""
+    """``(id, n_windows, class_key, point)``: set size, digest of the set, and
+    packed group counts with the parities behind them."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +135,7 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
                 windows = window_set(text, size)
                 sizes.append(len(windows))
                 digests.append(hashlib.blake2b(windows.tobytes(), digest_size=16).digest() if len(windows) else None)
-                points.append(point(windows).tobytes())
+                points.append(point(windows).tobytes() + parities(windows).tobytes())
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(points, pa.binary())], ["id", "n_windows", "class_key", "point"])
 
     return docs.select("id", "text").mapInArrow(rows, "id long, n_windows long, class_key binary, point binary")
@@ -215,6 +227,37 @@ def close_pairs(points: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray,
                 yield order[x + s], order[y + starts[j]]
 
 
+def may_link(bits: list[np.ndarray], sizes: np.ndarray, x: np.ndarray, y: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the parities of the sets ``x`` and ``y`` allow them to link.  The
+    longer parities of a pair are folded to the length of the shorter ones."""
+    length = np.array([len(b) for b in bits])
+    shorter = np.minimum(length[x], length[y])
+    changed = np.zeros(len(x), dtype=np.int64)
+    for n in np.unique(shorter):
+        rows = np.flatnonzero(shorter == n)
+        sets, at = np.unique(np.concatenate([x[rows], y[rows]]), return_inverse=True)
+        folded = np.array([np.bitwise_xor.reduce(bits[i].reshape(-1, n), axis=0) for i in sets])
+        changed[rows] = np.bitwise_count(folded[at[: len(rows)]] ^ folded[at[len(rows) :]]).sum(axis=1, dtype=np.int64)
+    return (100 + percent) * changed <= (100 - percent) * (sizes[x] + sizes[y])
+
+
+def possible_members(sides: np.ndarray, described: list[bytes], percent: int) -> np.ndarray:
+    """Which of the described sets may link with another one, of the other side if
+    there are two."""
+    found = np.zeros(len(sides), dtype=bool)
+    split = sides.min() != sides.max()
+    points = np.frombuffer(b"".join(d[: 4 * POINT_GROUPS] for d in described), dtype=np.uint32).reshape(-1, POINT_GROUPS)
+    bits = [np.frombuffer(d, dtype="<u8", offset=4 * POINT_GROUPS) for d in described]
+    sizes = points.sum(axis=1, dtype=np.int64)
+    for x, y in close_pairs(points, percent):
+        open_ = ((sides[x] != sides[y]) | (not split)) & ~(found[x] & found[y])
+        x, y = x[open_], y[open_]
+        if len(x):
+            good = may_link(bits, sizes, x, y, percent)
+            found[x[good]] = found[y[good]] = True
+    return found
+
+
 def joining_links(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links between the window sets that connect all of them that link, directly
     or through others.  With two ``sides``, only sets of different sides are compared."""
@@ -255,12 +298,9 @@ def _verified_links(buckets: DataFrame, described: DataFrame, docs: DataFrame, p
     keyed = placed.select(F.xxhash64("leader", F.least("side", "other"), F.greatest("side", "other")).alias("key"), "id", "side")
 
     def possible(ids: tuple, sides: tuple, points: tuple) -> tuple[list, ...]:
-        """Members whose points allow a link with another one."""
-        side, found = np.array(sides), np.zeros(len(ids), dtype=bool)
-        split = side.min() != side.max()
-        for x, y in close_pairs(np.frombuffer(b"".join(points), dtype=np.uint32).reshape(-1, POINT_GROUPS), percent):
-            good = (side[x] != side[y]) | (not split)
-            found[x[good]] = found[y[good]] = True
+        """Members that may link with another one."""
+        side = np.array(sides)
+        found = possible_members(side, list(points), percent)
         return [i for i, f in zip(ids, found, strict=True) if f], side[found].tolist()
 
     def linked(ids: tuple, sides: tuple, packed: tuple) -> tuple[list, ...]:

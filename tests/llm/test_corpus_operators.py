@@ -64,6 +64,15 @@ def test_jaccard_groups(docs, nothing, size, percent):
     assert jaccard_join.jaccard_groups(nothing).count() == 0
 
 
+def test_long_texts_that_share_little_are_not_compared():
+    rng = np.random.default_rng(4)
+    sets = [np.unique(rng.integers(0, 1 << 64, n, dtype=np.uint64)) for n in [*range(2000, 4000, 50), 100_000]]
+    sets += [np.unique(np.concatenate([s[: len(s) * 9 // 10], rng.integers(0, 1 << 64, len(s) // 20, dtype=np.uint64)])) for s in sets[-2:]]
+    described = [jaccard_join.point(s).tobytes() + jaccard_join.parities(s).tobytes() for s in sets]
+    found = jaccard_join.possible_members(np.zeros(len(sets), dtype=np.int64), described, 80)
+    assert np.flatnonzero(found).tolist() == [39, 40, 41, 42]
+
+
 def test_shards_are_balanced_and_gapless(docs, nothing):
     got = sharding.balanced_shards(docs, shards=4).collect()
     assert {r.doc_id: r.size for r in got} == {i: len((t or "").encode()) + 8 for i, t in enumerate(texts())}
