@@ -217,6 +217,14 @@ def test_near_lines(spark, nothing):
     assert line_dedup.drop_near_lines(nothing).count() == 0
 
 
+def test_pieces_of_all_documents_are_counted(spark):
+    docs = spark.range(45_000).selectExpr("id", "'seven letters' text")
+    table = line_dedup._frequencies(docs.coalesce(1), 10, 80)
+    blocks = -(-45_000 // 1000)  # equal lines of a block count once
+    assert blocks <= table.max() <= blocks + 5
+    assert line_dedup._frequencies(docs.limit(1), 10, 80).max() == 0
+
+
 def test_short_copies_go_in_every_script(spark):
     rows = [(1, "All rights reserved\n\n7\n版权所有不得转载本网站的任何内容"), (2, "own\n\n8\nAll rights reserved\n版权所有不得转载本网站的任何内容\n7")]
     got = {r.doc_id: r.text for r in line_dedup.drop_near_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
