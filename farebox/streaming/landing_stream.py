@@ -27,7 +27,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farebox.functions import time
 from farebox.operators import aggregates, records
@@ -49,6 +49,19 @@ def read_landing_stream(spark: SparkSession, landing_dir: str, bytes_per_trigger
     )
 
 
+def _start(stream: DataFrame, writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
+    """Start a query whose state has two partitions per core, or fewer if the session
+    shuffles into fewer.  Every micro-batch loads and commits each partition, so many
+    small ones take longer than the rows.  A restart keeps the number in the checkpoint."""
+    spark, name = stream.sparkSession, "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), 2 * spark.sparkContext.defaultParallelism)))
+    try:  # the query takes a copy of the settings as it starts
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
+    finally:
+        spark.conf.set(name, before)
+
+
 def _classified(stream: DataFrame, year: int) -> DataFrame:
     return records.classify_lines(records.drop_headers(stream.select("line")), year=year)
 
@@ -65,7 +78,7 @@ def start_cleaning(stream: DataFrame, output_dir: str, checkpoint_dir: str, year
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return _start(stream, writer, available_now)
 
 
 def start_cleaning_and_counters(stream: DataFrame, output_dir: str, counters_dir: str, checkpoint_dir: str, year: int = 2024, available_now: bool = True) -> list[StreamingQuery]:
@@ -100,7 +113,7 @@ def start_quality_counters(stream: DataFrame, output_dir: str, checkpoint_dir: s
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(_snapshot_writer(output_dir))
     )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return _start(stream, writer, available_now)
 
 
 def read_quality_counters(spark: SparkSession, output_dir: str) -> DataFrame:

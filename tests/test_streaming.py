@@ -82,6 +82,25 @@ def test_small_files_are_totalled_in_one_micro_batch(spark):
     assert sorted(ls.read_station_hourly(spark, out).select(*want.columns).collect()) == sorted(want.collect())
 
 
+def state_partitions(spark, start, name):
+    """Partitions of each stateful step in a session that shuffles into 50."""
+    base, setting = work_dir(spark, name), "spark.sql.shuffle.partitions"
+    land(spark, f"{base}/landing", 0, DROPS[0])
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "50")
+    try:
+        query = start(ls.read_landing_stream(spark, f"{base}/landing"), f"{base}/out", f"{base}/checkpoint")
+        assert spark.conf.get(setting) == "50"
+        query.awaitTermination()
+    finally:
+        spark.conf.set(setting, before)
+    return [s.numShufflePartitions for s in query.lastProgress.stateOperators]
+
+
+def test_counters_keep_few_state_partitions(spark):
+    assert state_partitions(spark, ls.start_quality_counters, "test-stream-counters-state") == [2 * spark.sparkContext.defaultParallelism]
+
+
 def test_files_of_one_micro_batch_close_no_windows_for_each_other(spark):
     out, batches = run_at_once(spark, ls.start_hourly_windows, "test-stream-windows-once")
     assert batches == 1
