@@ -101,6 +101,10 @@ def test_counters_keep_few_state_partitions(spark):
     assert state_partitions(spark, ls.start_quality_counters, "test-stream-counters-state") == [2 * spark.sparkContext.defaultParallelism]
 
 
+def test_totals_keep_few_state_partitions(spark):
+    assert state_partitions(spark, ls.start_station_hourly, "test-stream-totals-state") == [2 * spark.sparkContext.defaultParallelism] * 2
+
+
 def test_files_of_one_micro_batch_close_no_windows_for_each_other(spark):
     out, batches = run_at_once(spark, ls.start_hourly_windows, "test-stream-windows-once")
     assert batches == 1
