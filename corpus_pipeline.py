@@ -16,26 +16,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import decontamination, jaccard_join, mixing, quality_model, sharding
+from farebox.llm.graph import without
 from farebox.session import work_dir
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a language model of trusted text finds unlikely."""
     judged = quality_model.judge_quality(docs, quality_model.trusted_ids(spark, sf_dir))
-    return docs.join(judged.where("not kept").select("doc_id"), "doc_id", "left_anti")
+    return without(docs, judged.where("not kept").select("doc_id"))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shares four fifths of its
     5-word windows."""
     groups = jaccard_join.jaccard_groups(docs, size=5, percent=80)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    return without(docs, groups.where("doc_id <> component_id").select("doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a question of the benchmark."""
     found = decontamination.find_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti")
+    return without(docs, found.select("doc_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

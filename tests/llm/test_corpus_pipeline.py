@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from farebox.llm.graph import without
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 QUESTION = "Mating 48 lad dig roter bas 12 pin figer gam tos bading cob lifer mon sit raning fol geta nib"
@@ -66,3 +67,14 @@ def test_result_has_texts_and_gapless_places(spark, data_dir):
     assert not {50, 60, 61, 62, 63, 64} & {r.doc_id for r in got}
     for shard in {r.shard for r in got}:
         assert sorted(r.slot for r in got if r.shard == shard) == list(range(sum(r.shard == shard for r in got)))
+
+
+def test_only_documents_that_may_go_are_shuffled(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in [*range(1000), 7, None]], "doc_id long, text string").checkpoint()
+    left = without(docs, spark.createDataFrame([(7,), (7,), (8,), (5000,), (None,)], "doc_id long"))
+    assert left.columns == docs.columns
+    assert sorted(r.doc_id for r in left.where("doc_id is not null").collect()) == [i for i in range(1000) if i not in (7, 8)]
+    assert left.where("doc_id is null").count() == 1
+    # A row that surely stays reaches the result without an exchange.
+    stays = left._jdf.queryExecution().optimizedPlan().children().apply(0).toString()
+    assert "Join" not in stays and "text" in stays
