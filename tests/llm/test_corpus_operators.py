@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -225,6 +226,12 @@ def test_pieces_of_all_documents_are_counted(spark):
     assert line_dedup._frequencies(docs.limit(1), 10, 80).max() == 0
 
 
+def test_lines_of_a_block_keep_their_place():
+    texts = pa.array(["a\n\nb", None, "", "c\n", "long" * 10, "d"])
+    found = [(text.tobytes().decode(), row.tolist()) for text, row in line_dedup._blocks(texts, rows=5, most=20)]
+    assert found == [("a\n\nb\n\nc\n", [0, 0, 0, 2, 3, 3]), ("long" * 10, [4]), ("d", [5])]
+
+
 def test_short_copies_go_in_every_script(spark):
     rows = [(1, "All rights reserved\n\n7\n版权所有不得转载本网站的任何内容"), (2, "own\n\n8\nAll rights reserved\n版权所有不得转载本网站的任何内容\n7")]
     got = {r.doc_id: r.text for r in line_dedup.drop_near_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
