@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.llm import words as W
@@ -52,23 +52,41 @@ def window_segments(text: np.ndarray, length: int, anchor: int) -> tuple[np.ndar
 
 
 def _segment_rows(docs: DataFrame, length: int) -> DataFrame:
+    """``(id, first, anchor, segment)`` with a row for each text and an entry for
+    each segment."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
             found = [window_segments(text, length, min(ANCHOR, length)) for text in W.byte_arrays(batch.column(1))]
             if found:
-                first, last, anchor, segment = (np.concatenate(x) for x in zip(*found, strict=True))
-                owner = np.repeat(ids, [len(x[0]) for x in found])
-                yield pa.record_batch([pa.array(owner), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(segment.view(np.int64))], ["id", "first", "last", "anchor", "segment"])
+                first, _, anchor, segment = (np.concatenate(x) for x in zip(*found, strict=True))
+                ends = pa.array(np.cumsum([0] + [len(x[0]) for x in found]), pa.int32())
+                parts = (pa.ListArray.from_arrays(ends, pa.array(x)) for x in (first.astype(np.int32), anchor.view(np.int64), segment.view(np.int64)))
+                yield pa.record_batch([batch.column(0), *parts], ["id", "first", "anchor", "segment"])
 
     # A window has a byte for each word and each gap at least.
-    return docs.where(F.octet_length("text") >= 2 * length - 1).mapInArrow(rows, "id long, first int, last int, anchor long, segment long")
+    return docs.where(F.octet_length("text") >= 2 * length - 1).mapInArrow(rows, "id long, first array<int>, anchor array<long>, segment array<long>")
+
+
+def _places(segments: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(id, first, anchor, segment)``: a row for each place of a wanted segment,
+    and for few others."""
+    keep = IdFilter(wanted.select("segment"), hashes=True)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owner = pa.array(np.repeat(batch.column(0).to_numpy(), batch.column(1).value_lengths().to_numpy()))
+            flat = [owner, *(batch.column(i).flatten() for i in (1, 2, 3))]
+            passes = pa.array(keep.passes_hashes(flat[3].to_numpy().view(np.uint64)))
+            yield pa.record_batch(flat, ["id", "first", "anchor", "segment"]).filter(passes)
+
+    return segments.mapInArrow(rows, "id long, first int, anchor long, segment long")
 
 
-def _cut_texts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """The bytes of the wanted segments, or the hashes of their windows where the
-    anchor is to be split."""
+def _cut_texts(docs: DataFrame, wanted: DataFrame, length: int, windows: bool = False) -> DataFrame:
+    """The bytes of the wanted segments, or the hashes of their windows."""
     keep = IdFilter(wanted.select("id"))
+    kind = "windows array<long>" if windows else "bytes binary"
 
     def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,22 +96,23 @@ def _cut_texts(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for i, text in enumerate(W.byte_arrays(batch.column(1))):
                 parts = batch.column(2)[i].values
-                starts, ends = W.word_spans(text)
-                first, last = (parts.field(c).to_numpy() for c in ("first", "last"))
-                split = parts.field("split").to_pylist()
-                sums = W.running_hashes(W.word_hashes(text)) if any(split) else None
-                cuts, hashes = [], []
-                for a, b, s in zip(first.tolist(), last.tolist(), split, strict=True):
-                    at = np.arange(a, b + 1)
-                    cuts.append(None if s else text[starts[a] : ends[b + length - 1]].tobytes())
-                    hashes.append(W.span_hashes(sums, at, at + length).view(np.int64) if s else None)
-                n = pa.array((last - first + length).astype(np.int64))
-                columns = [parts.field("anchor"), parts.field("segment"), parts.field("id"), parts.field("alone"), n, pa.array(cuts, pa.binary()), pa.array(hashes, pa.list_(pa.int64()))]
-                yield pa.record_batch(columns, ["anchor", "segment", "id", "alone", "words", "bytes", "windows"])
-
-    parts = wanted.groupBy("id").agg(F.collect_list(F.struct("anchor", "segment", "id", "alone", "first", "last", "split")).alias("parts"))
+                first, last, _, segment = window_segments(text, length, min(ANCHOR, length))
+                order = np.argsort(segment)
+                at = order[np.searchsorted(segment, parts.field("segment").to_numpy().view(np.uint64), sorter=order)]
+                first, last = first[at], last[at]
+                if windows:
+                    sums = W.running_hashes(W.word_hashes(text))
+                    places = (np.arange(a, b + 1) for a, b in zip(first.tolist(), last.tolist(), strict=True))
+                    cuts = pa.array([W.span_hashes(sums, p, p + length).view(np.int64) for p in places], pa.list_(pa.int64()))
+                else:
+                    starts, ends = W.word_spans(text)
+                    cuts = pa.array([text[a:b].tobytes() for a, b in zip(starts[first].tolist(), ends[last + length - 1].tolist(), strict=True)], pa.binary())
+                columns = [parts.field("anchor"), parts.field("segment"), parts.field("id"), parts.field("alone"), pa.array(last - first + length), cuts]
+                yield pa.record_batch(columns, ["anchor", "segment", "id", "alone", "words", kind.split()[0]])
+
+    parts = wanted.groupBy("id").agg(F.collect_list(F.struct("anchor", "segment", "id", "alone")).alias("parts"))
     texts = docs.withColumn("slot", keep.column("id")).mapInArrow(passing, "id long, text string")
-    return texts.join(parts, "id").select("id", "text", "parts").mapInArrow(cut, "anchor long, segment long, id long, alone boolean, words long, bytes binary, windows array<long>")
+    return texts.join(parts, "id").select("id", "text", "parts").mapInArrow(cut, f"anchor long, segment long, id long, alone boolean, words long, {kind}")
 
 
 def earliest_owners(texts: list[bytes], sizes: np.ndarray, owners: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -162,18 +181,19 @@ def earlier_windows(docs: DataFrame, length: int = 50, texts_per_anchor: int = 2
     """``(id, start, end)``: ranges of words, which may overlap, that documents
     ``(id, text)`` share with earlier ones.  An anchor with more than
     ``texts_per_anchor`` different texts is split."""
-    rows = _segment_rows(docs, length).checkpoint(eager=True)
+    segments = _segment_rows(docs, length).checkpoint(eager=True)
+    rows = segments.select("id", F.inline(F.arrays_zip("anchor", "segment")))
     # Copies are merged before anchors are compared, so a passage with very many copies is one row.
-    kinds = rows.groupBy("anchor", "segment").agg(F.count(F.lit(1)).alias("copies"), F.max("id").alias("latest"), F.min(F.struct("id", "first", "last")).alias("one"))
-    shared = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("texts"), F.min("one.id").alias("a"), F.max("latest").alias("b")).where("a < b")
-    shared = shared.select("anchor", (F.col("texts") > texts_per_anchor).alias("split"))
-    wanted = kinds.join(shared, "anchor").select("one.*", "anchor", "segment", (F.col("copies") == 1).alias("alone"), "split").checkpoint(eager=True)
-
-    cuts = _cut_texts(docs, wanted, length)
-    runs = _search_shards(cuts.where("bytes is not null"), length)
-    if not wanted.where("split").isEmpty():
-        runs = runs.union(_search_windows(cuts.where("windows is not null")))
-    return rows.join(runs, ["anchor", "segment"]).where("earliest < id").select("id", (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("end") + length).alias("end"))
+    kinds = rows.groupBy("anchor", "segment").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("id"), F.max("id").alias("latest"))
+    same = Window.partitionBy("anchor")
+    kinds = kinds.withColumns({"texts": F.count(F.lit(1)).over(same), "a": F.min("id").over(same), "b": F.max("latest").over(same)}).where("a < b")
+    wanted = kinds.select("id", "anchor", "segment", (F.col("copies") == 1).alias("alone"), (F.col("texts") > texts_per_anchor).alias("split")).checkpoint(eager=True)
+
+    runs = _search_shards(_cut_texts(docs, wanted.where("not split"), length), length)
+    split = wanted.where("split")
+    if not split.isEmpty():
+        runs = runs.union(_search_windows(_cut_texts(docs, split, length, windows=True)))
+    return _places(segments, wanted).join(runs, ["anchor", "segment"]).where("earliest < id").select("id", (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("end") + length).alias("end"))
 
 
 def remove_passages(docs: DataFrame, length: int = 50, texts_per_anchor: int = 2000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

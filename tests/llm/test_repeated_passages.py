@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from farebox.llm.repeated_passages import remove_passages
+from farebox.llm.graph import IdFilter
+from farebox.llm.repeated_passages import earlier_windows, remove_passages
 from farebox.llm.word_index import WordIndex
 
 SCHEMA = "doc_id long, text string, id string, anchor string, ranges int"
@@ -51,6 +52,25 @@ def test_no_documents(spark):
     assert remove_passages(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_segments_are_shuffled_once_to_merge_and_once_by_anchor(spark, monkeypatch, capsys):
+    docs = spark.createDataFrame(list(enumerate(t or "" for t in texts())), "id long, text string")
+    checkpoint = type(docs).checkpoint
+
+    def shown(frame, *args, **kwargs):
+        frame.explain()
+        return checkpoint(frame, *args, **kwargs)
+
+    monkeypatch.setattr(type(docs), "checkpoint", shown)
+    earlier_windows(docs)
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
+def test_filter_grows_with_the_ids(spark):
+    keep = IdFilter(spark.range(2_000_000))
+    assert spark.range(1000).where(keep.may_hold("id")).count() == 1000
+    assert spark.range(-10_000, 0).where(keep.may_hold("id")).count() < 2000
+
+
 @pytest.mark.parametrize(("length", "letters"), [(1, 5), (2, 2), (5, 3), (7, 1), (50, 4)])
 def test_index_finds_every_occurrence(length, letters):
     rng = np.random.default_rng(length)
