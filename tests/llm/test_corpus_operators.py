@@ -119,6 +119,26 @@ def test_repeated_strings_are_removed(docs, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_texts_around_a_common_passage_are_not_held_together(spark, monkeypatch):
+    rng = random.Random(3)
+    passage, edge = ("".join(rng.choices("abcdefgh", k=k)) for k in (390, 20))
+    data = {i: "".join(rng.choices("stuvwxyz", k=30)) + passage + "".join(rng.choices("stuvwxyz", k=30)) for i in range(1100)}
+    data |= {i: f"{i} {edge}{passage} {i}" for i in (7, 700)}
+    solve, held = repeats._repeats_in_shards, []
+
+    def counted(cuts, length):
+        held.extend(r["count"] for r in cuts.groupBy("anchor").count().collect())
+        return solve(cuts, length)
+
+    monkeypatch.setattr(repeats, "_repeats_in_shards", counted)
+    found = repeats.remove_repeats(spark.createDataFrame(list(data.items()), "doc_id long, text string")).collect()
+    seen = Counter(x for t in data.values() for x in {t[k : k + 400] for k in range(len(t) - 399)})
+    gone = {i: {k + j for k in range(len(t) - 399) if seen[t[k : k + 400]] > 1 for j in range(400)} for i, t in data.items()}
+    assert {r.doc_id: r.n_removed for r in found} == {i: len(g) for i, g in gone.items()}
+    assert len(gone[7]) == len(gone[700]) > 400
+    assert max(held, default=0) <= 1000
+
+
 def test_quality_measures(docs, nothing):
     for r in quality_rules.apply_rules(docs).collect():
         t = texts()[r.doc_id] or ""
