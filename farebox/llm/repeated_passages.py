@@ -85,13 +85,8 @@ def _places(segments: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _cut_texts(docs: DataFrame, wanted: DataFrame, length: int, windows: bool = False) -> DataFrame:
     """The bytes of the wanted segments, or the hashes of their windows."""
-    keep = IdFilter(wanted.select("id"))
     kind = "windows array<long>" if windows else "bytes binary"
 
-    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(keep.passes(batch.column(2).to_numpy()))).select([0, 1])
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, text in enumerate(W.byte_arrays(batch.column(1))):
@@ -111,7 +106,7 @@ def _cut_texts(docs: DataFrame, wanted: DataFrame, length: int, windows: bool =
                 yield pa.record_batch(columns, ["anchor", "segment", "id", "alone", "words", kind.split()[0]])
 
     parts = wanted.groupBy("id").agg(F.collect_list(F.struct("anchor", "segment", "id", "alone")).alias("parts"))
-    texts = docs.withColumn("slot", keep.column("id")).mapInArrow(passing, "id long, text string")
+    texts = docs.where(IdFilter(wanted.select("id")).may_hold("id"))
     return texts.join(parts, "id").select("id", "text", "parts").mapInArrow(cut, f"anchor long, segment long, id long, alone boolean, words long, {kind}")
 
 
@@ -208,16 +203,8 @@ def remove_passages(docs: DataFrame, length: int = 50, texts_per_anchor: int = 2
     ranges = earlier_windows(docs, length, texts_per_anchor).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")).checkpoint(eager=True)
     touched = IdFilter(ranges.select("id"))
 
-    def split(touch: bool) -> DataFrame:
-        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                passes = touched.passes(batch.column(2).to_numpy())
-                yield batch.filter(pa.array(passes == touch)).select([0, 1])
-
-        return docs.withColumn("slot", touched.column("id")).mapInArrow(rows, "id long, text string")
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in W.slices(batches):
             counts, removed, kept = [], [], []
             for text, ranges in zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 words = text.split()
@@ -229,10 +216,16 @@ def remove_passages(docs: DataFrame, length: int = 50, texts_per_anchor: int = 2
                 kept.append(b" ".join(left))
             yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], ["id", "n_words", "n_removed", "kept"])
 
-    # Only documents that may have ranges are shuffled; the others pass as they are.
-    clean = split(False).withColumn("ranges", F.lit(None).cast("array<struct<start: int, end: int>>"))
-    rows = split(True).join(ranges, "id", "left").select("id", "text", "ranges").union(clean)
-    return rows.mapInArrow(cut, "id long, n_words long, n_removed long, kept string").withColumnRenamed("id", id_col)
+    def untouched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(~touched.passes(batch.column(3).to_numpy())))
+            yield from cut(iter([batch.select([0, 1, 2])]))
+
+    # Only documents that may have ranges are shuffled; the others are judged where they are.
+    schema = "id long, n_words long, n_removed long, kept string"
+    clean = docs.select("id", "text", F.lit(None).cast("array<struct<start: int, end: int>>").alias("ranges"), touched.column("id").alias("slot"))
+    rows = docs.where(touched.may_hold("id")).join(ranges, "id", "left").select("id", "text", "ranges")
+    return rows.mapInArrow(cut, schema).union(clean.mapInArrow(untouched, schema)).withColumnRenamed("id", id_col)
 
 
 def drop_earlier_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,19 @@ def test_segments_are_shuffled_once_to_merge_and_once_by_anchor(spark, monkeypat
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
 
 
+def test_texts_pass_one_python_step_between_shuffles(spark, capsys):
+    docs = spark.createDataFrame(list(enumerate(t or "" for t in texts())), "doc_id long, text string").hint("merge")
+    remove_passages(docs).explain()
+    above = []  # depth and number of Python steps since the last shuffle, from the root down
+    for line in capsys.readouterr().out.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-*("))
+        above = [x for x in above if x[0] < depth]
+        steps = above[-1][1] if above else 0
+        steps = 0 if "Exchange" in line else steps + ("MapInArrow" in line or "ArrowEvalPython" in line)
+        assert steps <= 1, line
+        above.append((depth, steps))
+
+
 def test_filter_grows_with_the_ids(spark):
     keep = IdFilter(spark.range(2_000_000))
     assert spark.range(1000).where(keep.may_hold("id")).count() == 1000
