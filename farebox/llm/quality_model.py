@@ -167,13 +167,7 @@ def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents with these ids.  A filter leaves out most others before the
     texts are shuffled."""
     keep = IdFilter(ids.select(F.col("id").cast(docs.schema["id"].dataType)))
-
-    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(keep.passes(batch.column(2).to_numpy()))).select([0, 1])
-
-    texts = docs.select("id", "text", keep.column("id").alias("slot"))
-    return texts.mapInArrow(passing, f"id {docs.schema['id'].dataType.simpleString()}, text string").join(ids, "id", "left_semi")
+    return docs.select("id", "text").where(keep.may_hold("id")).join(ids, "id", "left_semi")
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, fence: float = 10.0, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:

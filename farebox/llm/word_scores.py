@@ -14,7 +14,7 @@ import pyarrow as pa
 from farebox.llm import words as W
 
 #: Words are scored in blocks of about this many bytes of text.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 
 
 class WordScores:

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm import decontamination, html_text, jaccard_join, language_id, line_dedup, mixing, quality_model, quality_rules, repeats, sharding
 from farebox.llm.suffix_array import suffix_array
+from farebox.llm.word_scores import WordScores
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, size string, id string, bucket string"
@@ -191,6 +193,17 @@ def test_words_scored_together_score_as_alone():
     assert model.log_probabilities(words) == pytest.approx(np.vstack([model.log_probabilities([w]) for w in words]))
 
 
+def test_scoring_holds_a_few_megabytes_of_words():
+    texts = pa.array([f"word{i % 900} of a text " * 50 for i in range(12_000)])
+    scores = WordScores(lambda words: np.ones((len(words), 1)), 1)
+    tracemalloc.start()
+    sums = scores.sums(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (sums == 200).all()
+    assert peak < 50_000_000
+
+
 def test_long_pieces_count(tmp_path):
     ranks = tmp_path / "ranks"
     ranks.write_bytes(b"".join(base64.b64encode(x) + b" %d\n" % i for i, x in enumerate((b"a", b" international", b"7"))))
